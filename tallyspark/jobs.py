@@ -278,3 +278,22 @@ def daily_run_health(spark: SparkSession, d: str) -> DataFrame:
 def failure_messages_by_type(spark: SparkSession, d: str) -> DataFrame:
     """Failures grouped by step and first message line."""
     return L.failure_messages_by_type(_log(spark, d))
+
+
+# --- publishing jobs -----------------------------------------------------------
+
+def transform_load_batches(spark: SparkSession, d: str) -> DataFrame:
+    """Replay every raw batch into a fresh warehouse; return the published fact."""
+    from tallyspark.plans.load import replay_batches
+    from tallyspark.sources.store import fresh_warehouse_root
+    root = fresh_warehouse_root(spark, "transform_load_batches")
+    return replay_batches(spark, _raw(spark, d), _fact(spark, d), root)
+
+
+def audit_log_for_replay(spark: SparkSession, d: str) -> DataFrame:
+    """Replay every raw batch into a fresh warehouse; return its audit log."""
+    from tallyspark.plans.load import replay_batches
+    from tallyspark.sources.store import Warehouse, fresh_warehouse_root
+    root = fresh_warehouse_root(spark, "audit_log_for_replay")
+    replay_batches(spark, _raw(spark, d), _fact(spark, d), root)
+    return Warehouse(spark, root).audit_log()
