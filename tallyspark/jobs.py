@@ -297,3 +297,76 @@ def audit_log_for_replay(spark: SparkSession, d: str) -> DataFrame:
     root = fresh_warehouse_root(spark, "audit_log_for_replay")
     replay_batches(spark, _raw(spark, d), _fact(spark, d), root)
     return Warehouse(spark, root).audit_log()
+
+
+# --- till export feeds -----------------------------------------------------------
+
+def _lines(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "feed_lines")
+
+
+def feed_header_check(spark: SparkSession, d: str) -> DataFrame:
+    """Each export's header against the 17 required sales headers."""
+    from tallyspark.sources.csv_feed import feed_header_check as check
+    return check(_lines(spark, d))
+
+
+def feed_missing_token_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Missing-value tokens per sales column of the accepted exports."""
+    from tallyspark.sources.csv_feed import feed_missing_token_counts as counts
+    return counts(_lines(spark, d))
+
+
+def folder_arrival_order(spark: SparkSession, d: str) -> DataFrame:
+    """Dense arrival numbering of all records of a folder of exports."""
+    from tallyspark.plans.feed import folder_arrival_order as order
+    return order(_lines(spark, d))
+
+
+def ingest_feed_files(spark: SparkSession, d: str) -> DataFrame:
+    """Land each export as raw text rows into a fresh warehouse, with audit rows."""
+    from tallyspark.plans.feed import ingest_files
+    from tallyspark.sources.store import fresh_warehouse_root
+    return ingest_files(spark, _lines(spark, d), fresh_warehouse_root(spark, "ingest_feed_files"))
+
+
+def feed_end_to_end_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest, transform-load and summarise each export in turn, in a fresh warehouse."""
+    from tallyspark.plans.feed import feed_end_to_end
+    from tallyspark.sources.store import fresh_warehouse_root
+    return feed_end_to_end(spark, _lines(spark, d), _fact(spark, d),
+                           fresh_warehouse_root(spark, "feed_end_to_end_runs"))
+
+
+def stage_all_batches(spark: SparkSession, d: str) -> DataFrame:
+    """Stage every raw batch into a fresh warehouse; return the staged rows."""
+    from tallyspark.plans.load import stage_batches_job
+    from tallyspark.schema import TYPED_COLUMNS
+    from tallyspark.sources.store import fresh_warehouse_root
+    staged, _ = stage_batches_job(spark, _raw(spark, d), fresh_warehouse_root(spark, "stage_all_batches"))
+    return staged.select("batch_no", *TYPED_COLUMNS)
+
+
+def failed_batch_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Quarantine the raw rows of failed batches into a fresh warehouse."""
+    from tallyspark.plans.load import quarantine_failed_batches
+    from tallyspark.sources.store import fresh_warehouse_root
+    from tallyspark.schema import RAW_TEXT_COLUMNS
+    q = quarantine_failed_batches(spark, _raw(spark, d), fresh_warehouse_root(spark, "failed_batch_quarantine"))
+    return q.select("raw_id", "batch_no", "failed_check", *RAW_TEXT_COLUMNS)
+
+
+def rejected_latest_rows_job(spark: SparkSession, d: str) -> DataFrame:
+    """Write rejected latest rows with raw text into a fresh warehouse; return them."""
+    from tallyspark.plans.load import write_rejected_rows
+    from tallyspark.sources.store import fresh_warehouse_root
+    r = write_rejected_rows(spark, _raw(spark, d), fresh_warehouse_root(spark, "rejected_latest_rows"))
+    return r.select("batch_no", "invoice_id", "raw_id", "reason")
+
+
+def upsert_staged_into_fact(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the staged batch into the snapshot fact in a fresh warehouse, at the current time."""
+    from tallyspark.plans.load import upsert_batch
+    from tallyspark.sources.store import fresh_warehouse_root
+    return upsert_batch(spark, _staged(spark, d), _fact(spark, d),
+                        fresh_warehouse_root(spark, "upsert_staged_into_fact"))

@@ -86,7 +86,7 @@ def stage_and_write(wh: Warehouse, raw: DataFrame, commit_no: int) -> StagedBatc
     if not good:
         return StagedBatches(report, staged.limit(0), None)
     path = wh.write_version("staging", staged, commit_no, partition_by=[BATCH])
-    return StagedBatches(report, wh.read(path), path)
+    return StagedBatches(report, wh.read_partitioned(path, BATCH), path)
 
 
 def _fact_totals(fact: DataFrame) -> tuple[int, object]:
@@ -191,3 +191,54 @@ def upsert_batch(spark: SparkSession, staged: DataFrame, start_fact: DataFrame,
         raise GateError("duplicate", FAIL_MESSAGES["duplicate"])
     wh.publish("merge", {"fact": path}, commit_no)
     return written
+
+
+def stage_batches_job(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> tuple[DataFrame, list[dict]]:
+    """Stage every batch, write the staged rows and publish the newest staging table.
+
+    Each successful batch's staging table is its partition of the staged
+    rows; the published staging table is the last successful batch's, as
+    if each batch had replaced the previous one in turn. Returns the staged
+    rows of all batches (with batch_no) and the per-batch gate report,
+    which names the failed gate of every failed batch.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    commit_no = wh.next_commit_no()
+    stg = stage_and_write(wh, raw, commit_no)
+    report_path = wh.write_version("gate_report", spark.createDataFrame(
+        stg.report, "batch_no bigint, raw_rows bigint, keyed_rows bigint, distinct_keys bigint, "
+                    "staged_rows bigint, status string, failed_check string"), commit_no)
+    tables = {"gate_report": report_path}
+    good = [r[BATCH] for r in stg.report if r["status"] == "SUCCESS"]
+    if stg.staging_path:
+        tables["staging_history"] = stg.staging_path
+        tables["staging"] = f"{stg.staging_path}/{BATCH}={good[-1]}"
+    wh.publish("staging", tables, commit_no, last_batch=stg.report[-1][BATCH] if stg.report else None)
+    return stg.staged, stg.report
+
+
+def quarantine_failed_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:
+    """Write the raw rows of every gate-failed batch to a folder per batch.
+
+    Staging and fact are not touched. Returns the quarantined rows.
+    """
+    from tallyspark.plans.staging import failed_batch_rows
+    wh = Warehouse(spark, warehouse_root)
+    latest = latest_rows(raw).checkpoint(eager=True)
+    report = spark.createDataFrame(gate_report(latest).collect())
+    commit_no = wh.next_commit_no()
+    path = wh.write_version("quarantine", failed_batch_rows(raw, report), commit_no, partition_by=[BATCH])
+    wh.publish("quarantine", {"quarantine": path}, commit_no)
+    return wh.read_partitioned(path, BATCH)
+
+
+def write_rejected_rows(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:
+    """Write rejected latest rows with their raw text to a reject table per batch."""
+    from tallyspark.plans.staging import rejected_latest_rows
+    wh = Warehouse(spark, warehouse_root)
+    commit_no = wh.next_commit_no()
+    rejected = rejected_latest_rows(raw, carry_raw_text=True).select(
+        BATCH, KEY, "raw_id", "reason", "raw_text.*")
+    path = wh.write_version("rejects", rejected, commit_no, partition_by=[BATCH])
+    wh.publish("rejects", {"rejects": path}, commit_no)
+    return wh.read_partitioned(path, BATCH)

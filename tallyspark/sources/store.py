@@ -121,6 +121,10 @@ class Warehouse:
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
+    def read_partitioned(self, path: str, column: str) -> DataFrame:
+        """A version written with partitionBy(column); the column comes back as bigint."""
+        return self.read(path).withColumn(column, F.col(column).cast(T.LongType()))
+
     def current(self, table: str) -> DataFrame | None:
         """The version of ``table`` named by the newest commit that has it."""
         c = self.commits()
