@@ -370,3 +370,19 @@ def upsert_staged_into_fact(spark: SparkSession, d: str) -> DataFrame:
     from tallyspark.sources.store import fresh_warehouse_root
     return upsert_batch(spark, _staged(spark, d), _fact(spark, d),
                         fresh_warehouse_root(spark, "upsert_staged_into_fact"))
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def stream_run_failure_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the audit log table into hourly failure counts, in a fresh warehouse.
+
+    A file stream watches a folder; the pattern ``run_log.parque[t]``
+    makes the table's own file the only member of the watched set.
+    """
+    import os
+    from tallyspark.streaming.alerts import run_failure_alerts
+    from tallyspark.sources.store import fresh_warehouse_root
+    schema = _log(spark, d).schema
+    return run_failure_alerts(spark, os.path.join(d, "run_log.parque[t]"), schema,
+                              fresh_warehouse_root(spark, "stream_run_failure_alerts"))
