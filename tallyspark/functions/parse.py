@@ -77,19 +77,17 @@ def _days_in_month(y: Column, m: Column) -> Column:
 
 
 def parse_date(c: Column) -> Parsed:
-    """M/D/YYYY (1- or 2-digit month and day) or YYYY-MM-DD."""
-    us = c.rlike(US_DATE_SHAPE)
-    iso = c.rlike(ISO_DATE_SHAPE)
-    shaped = us | iso
-
-    def part(us_group: int, iso_group: int) -> Column:
-        return (
-            F.when(us, F.regexp_extract(c, US_DATE_SHAPE, us_group))
-            .when(iso, F.regexp_extract(c, ISO_DATE_SHAPE, iso_group))
-            .try_cast(T.IntegerType())
-        )
-
-    y, m, d = part(3, 1), part(1, 2), part(2, 3)
+    """M/D/YYYY (1- or 2-digit month and day) or YYYY-MM-DD.
+
+    ISO text is first rewritten as M/D/Y, so one shape test and one split
+    serve both forms.
+    """
+    norm = F.regexp_replace(c, ISO_DATE_SHAPE, "$2/$3/$1")
+    shaped = norm.rlike(US_DATE_SHAPE)
+    parts = F.split(norm, "/")
+    m = F.get(parts, 0).try_cast(T.IntegerType())
+    d = F.get(parts, 1).try_cast(T.IntegerType())
+    y = F.get(parts, 2).try_cast(T.IntegerType())
     valid = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, m))
     value = F.when(shaped & valid, F.make_date(y, m, d))
     return Parsed(value, shaped & ~valid)

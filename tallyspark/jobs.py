@@ -25,19 +25,19 @@ from tallyspark.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "invoice_raw")
+    return read_table(spark, d, "invoice_raw", "raw_id")
 
 
 def _fact(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "fact_snapshot")
+    return read_table(spark, d, "fact_snapshot", "invoice_id")
 
 
 def _staged(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "staged_batch")
+    return read_table(spark, d, "staged_batch", "invoice_id")
 
 
 def _log(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "run_log")
+    return read_table(spark, d, "run_log", "run_id")
 
 
 # --- warehouse reports over the fact -------------------------------------
@@ -302,7 +302,7 @@ def audit_log_for_replay(spark: SparkSession, d: str) -> DataFrame:
 # --- till export feeds -----------------------------------------------------------
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "feed_lines")
+    return read_table(spark, d, "feed_lines", "file_name")
 
 
 def feed_header_check(spark: SparkSession, d: str) -> DataFrame:
