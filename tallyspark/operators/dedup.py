@@ -32,3 +32,10 @@ def latest_row_per_invoice(raw: DataFrame) -> DataFrame:
         .groupBy("batch_no", F.col("invoice_id_text").alias("invoice_id"))
         .agg(F.max("raw_id").alias("raw_id"), F.count(F.lit(1)).alias("rows_seen"))
     )
+
+
+# Reference SQL (DuckDB) of the latest row per batch and invoice id.
+LATEST_ROW_PER_INVOICE_SQL = """
+SELECT batch_no, invoice_id_text AS invoice_id, max(raw_id) AS raw_id, count(*) AS rows_seen
+FROM invoice_raw WHERE invoice_id_text <> '' GROUP BY batch_no, invoice_id_text
+"""

@@ -103,3 +103,34 @@ def column_change_counts(before: DataFrame, after: DataFrame,
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("changed_keys")) for c in columns
     ])
     return counts.select(F.inline(stacked))
+
+
+def _changed_list_sql(columns: tuple[str, ...]) -> str:
+    items = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in sorted(columns))
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+# Reference SQL (DuckDB) of the merge previews.
+MERGE_PREVIEW_CHANGES_SQL = f"""
+SELECT s.invoice_id, {_changed_list_sql(UPDATED_COLUMNS)} AS changed_columns,
+       CAST(len({_changed_list_sql(UPDATED_COLUMNS)}) AS INTEGER) AS n_changed
+FROM staged_batch s JOIN fact_snapshot t ON s.invoice_id = t.invoice_id
+"""
+
+IGNORED_KEPT_COLUMN_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT s.invoice_id, {_changed_list_sql(KEPT_COLUMNS)} AS kept_changes,
+         CAST(len({_changed_list_sql(KEPT_COLUMNS)}) AS INTEGER) AS n_kept_changes
+  FROM staged_batch s JOIN fact_snapshot t ON s.invoice_id = t.invoice_id)
+WHERE n_kept_changes > 0
+"""
+
+UPSERT_STAGED_INTO_FACT_SQL = f"""
+SELECT coalesce(s.invoice_id, t.invoice_id) AS invoice_id,
+       {", ".join(
+           f"CASE WHEN s.invoice_id IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" if c in UPDATED_COLUMNS
+           else f"CASE WHEN t.invoice_id IS NOT NULL THEN t.{c} ELSE s.{c} END AS {c}"
+           for c in NON_KEY_COLUMNS)},
+       CASE WHEN s.invoice_id IS NOT NULL THEN NULL ELSE t.loaded_at END AS loaded_at
+FROM fact_snapshot t FULL OUTER JOIN staged_batch s ON t.invoice_id = s.invoice_id
+"""

@@ -181,3 +181,67 @@ def approx_total_quantiles(fact: DataFrame, probabilities=(0.5, 0.9, 0.99),
         for i, p in enumerate(probabilities)
     ])
     return q.select(F.inline(rows))
+
+
+# Reference SQL (DuckDB) of the fact reports, over a view per input table.
+REVENUE_BY_BRANCH_MONTH_SQL = """
+SELECT branch, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS invoices,
+       sum(quantity) AS quantity, coalesce(sum(total), 0) AS revenue
+FROM fact_snapshot GROUP BY 1, 2
+"""
+
+PRODUCT_LINE_SUMMARY_SQL = """
+SELECT product_line, count(*) AS invoices, sum(quantity) AS quantity,
+       coalesce(sum(total), 0) AS revenue, coalesce(sum(gross_income), 0) AS gross_income
+FROM fact_snapshot GROUP BY 1
+"""
+
+PAYMENT_MIX_BY_BRANCH_SQL = """
+WITH g AS (SELECT branch, payment, count(*) AS invoices, coalesce(sum(total), 0) AS revenue
+           FROM fact_snapshot GROUP BY 1, 2)
+SELECT branch, payment, invoices, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY branch) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY branch) AS DOUBLE) END
+         AS revenue_share
+FROM g
+"""
+
+HOURLY_SALES_PROFILE_SQL = """
+SELECT CAST(substr(time, 1, 2) AS INTEGER) AS hour, count(*) AS invoices, coalesce(sum(total), 0) AS revenue
+FROM fact_snapshot GROUP BY 1
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = """
+WITH d AS (SELECT date, count(*) AS invoices, coalesce(sum(total), 0) AS revenue
+           FROM fact_snapshot WHERE date IS NOT NULL GROUP BY 1)
+SELECT date, invoices, revenue,
+       sum(revenue) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
+FROM d
+"""
+
+CUSTOMER_TYPE_SUMMARY_SQL = """
+SELECT customer_type, gender, count(*) AS invoices, sum(quantity) AS quantity,
+       coalesce(sum(total), 0) AS revenue
+FROM fact_snapshot GROUP BY 1, 2
+"""
+
+TOTAL_REVENUE_SQL = "SELECT coalesce(sum(total), 0) AS total_revenue FROM fact_snapshot"
+
+RUN_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM invoice_raw) AS raw_cnt,
+       (SELECT count(*) FROM fact_snapshot) AS dw_cnt,
+       (SELECT coalesce(sum(total), 0) FROM fact_snapshot) AS total_revenue
+"""
+
+FACT_ROWS_NOT_ADDING_UP_SQL = """
+SELECT invoice_id, total, cogs, tax_5_percent, total - (cogs + tax_5_percent) AS difference
+FROM fact_snapshot
+WHERE total IS NOT NULL AND cogs IS NOT NULL AND tax_5_percent IS NOT NULL
+  AND total <> cogs + tax_5_percent
+"""
+
+LAYER_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM staged_batch) AS staging_cnt,
+       (SELECT count(*) FROM (SELECT invoice_id FROM staged_batch UNION SELECT invoice_id FROM fact_snapshot))
+         AS dw_cnt
+"""

@@ -150,3 +150,46 @@ def late_rows_per_batch(raw: DataFrame, late_days: int = 7) -> DataFrame:
 
 def unconvertible_any():
     return reduce(or_, [p.unconvertible for _, p in parsed_fields()])
+
+
+# Reference SQL (DuckDB) of the raw-feed profiles.
+PAYMENT_TEXT_VALUES_SQL = """
+SELECT payment_text, trim(payment_text, ' ') AS payment,
+       trim(payment_text, ' ') IN ('Cash', 'Credit card', 'Ewallet') AS allowed, count(*) AS rows
+FROM invoice_raw GROUP BY payment_text
+"""
+
+BRANCH_CODE_VALUES_SQL = """
+SELECT branch_text, upper(trim(branch_text, ' ')) AS code, count(*) AS rows
+FROM invoice_raw GROUP BY branch_text
+"""
+
+NEAR_DUPLICATE_KEYS_SQL = """
+WITH t AS (SELECT invoice_id_text, count(*) AS n FROM invoice_raw WHERE invoice_id_text <> ''
+           GROUP BY invoice_id_text)
+SELECT trim(invoice_id_text, ' ') AS trimmed_id, count(*) AS variants, sum(n) AS raw_rows
+FROM t GROUP BY 1 HAVING count(*) > 1
+"""
+
+CORRECTIONS_ACROSS_BATCHES_SQL = """
+SELECT invoice_id_text AS invoice_id, count(DISTINCT batch_no) AS batches, min(batch_no) AS first_batch,
+       max(batch_no) AS last_batch, count(*) AS raw_rows
+FROM invoice_raw WHERE invoice_id_text <> ''
+GROUP BY invoice_id_text HAVING count(DISTINCT batch_no) > 1
+"""
+
+TOP_REPEATED_INVOICES_SQL = """
+SELECT invoice_id_text AS invoice_id, count(*) AS raw_rows, count(DISTINCT batch_no) AS batches,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, invoice_id_text) AS INTEGER) AS rank
+FROM invoice_raw WHERE invoice_id_text <> ''
+GROUP BY invoice_id_text ORDER BY raw_rows DESC, invoice_id LIMIT 20
+"""
+
+EXACT_REPEAT_ROWS_SQL = """
+WITH g AS (SELECT batch_no, count(*) AS n FROM invoice_raw
+           GROUP BY batch_no, invoice_id_text, branch_text, city_text, customer_type_text, gender_text,
+                    product_line_text, unit_price_text, quantity_text, tax_text, total_text, date_text,
+                    time_text, payment_text, cogs_text, gross_margin_text, gross_income_text, rating_text
+           HAVING count(*) > 1)
+SELECT batch_no, count(*) AS repeat_groups, sum(n - 1) AS surplus_rows FROM g GROUP BY batch_no
+"""

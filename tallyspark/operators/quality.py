@@ -142,3 +142,28 @@ def require_unique_non_null_keys(df: DataFrame, key: str = KEY, what: str = "sou
     )
     if bad:
         raise GateError("duplicate", f"{what} has a NULL or repeated {key}")
+
+
+# Reference SQL (DuckDB) of the quality checks.
+DUPLICATE_FACT_KEYS_SQL = """
+SELECT invoice_id, count(*) AS cnt FROM fact_snapshot GROUP BY invoice_id HAVING count(*) > 1
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'invoice_id_not_null' AS constraint_name, count(*) FILTER (WHERE invoice_id IS NULL) AS violations
+FROM staged_batch
+UNION ALL
+SELECT 'invoice_id_unique', coalesce(sum(n), 0)
+FROM (SELECT count(*) AS n FROM staged_batch WHERE invoice_id IS NOT NULL
+      GROUP BY invoice_id HAVING count(*) > 1)
+UNION ALL SELECT 'unit_price_not_null', count(*) FILTER (WHERE unit_price IS NULL) FROM staged_batch
+UNION ALL SELECT 'unit_price_non_negative', count(*) FILTER (WHERE unit_price < 0) FROM staged_batch
+UNION ALL SELECT 'quantity_not_null', count(*) FILTER (WHERE quantity IS NULL) FROM staged_batch
+UNION ALL SELECT 'quantity_positive', count(*) FILTER (WHERE quantity <= 0) FROM staged_batch
+UNION ALL SELECT 'total_not_null', count(*) FILTER (WHERE total IS NULL) FROM staged_batch
+UNION ALL SELECT 'total_non_negative', count(*) FILTER (WHERE total < 0) FROM staged_batch
+UNION ALL SELECT 'date_not_null', count(*) FILTER (WHERE date IS NULL) FROM staged_batch
+UNION ALL SELECT 'payment_allowed',
+       count(*) FILTER (WHERE payment IS NOT NULL AND payment NOT IN ('Cash', 'Credit card', 'Ewallet'))
+FROM staged_batch
+"""

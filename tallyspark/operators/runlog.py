@@ -69,3 +69,40 @@ def failure_messages_by_type(log: DataFrame) -> DataFrame:
              F.count_distinct("run_id").alias("runs"),
              F.max("log_time").alias("last_seen"))
     )
+
+
+# Reference SQL (DuckDB) of the audit-log reports.
+RUN_OUTCOMES_SQL = """
+SELECT run_id,
+       CASE WHEN bool_or(step_name = 'INGEST') THEN 'INGEST' ELSE 'TRANSFORM_LOAD' END AS job,
+       CASE WHEN bool_or(status = 'FAIL') THEN 'FAIL'
+            WHEN bool_or(status = 'SUCCESS' AND step_name IN ('INGEST', 'PIPELINE')) THEN 'SUCCESS'
+            ELSE 'INCOMPLETE' END AS outcome,
+       count(*) AS log_rows, min(log_time) AS first_log_time, max(log_time) AS last_log_time
+FROM run_log GROUP BY run_id
+"""
+
+VALIDATE_COUNTS_FROM_LOG_SQL = """
+SELECT run_id, log_time,
+       CAST(regexp_extract(message, '^staging_cnt=([0-9]+), dw_cnt=([0-9]+)$', 1) AS BIGINT) AS staging_cnt,
+       CAST(regexp_extract(message, '^staging_cnt=([0-9]+), dw_cnt=([0-9]+)$', 2) AS BIGINT) AS dw_cnt
+FROM run_log
+WHERE step_name = 'VALIDATE' AND status = 'SUCCESS'
+  AND regexp_full_match(message, 'staging_cnt=[0-9]+, dw_cnt=[0-9]+')
+"""
+
+DAILY_RUN_HEALTH_SQL = f"""
+WITH runs AS ({RUN_OUTCOMES_SQL})
+SELECT CAST(first_log_time AS DATE) AS day,
+       count(*) FILTER (WHERE job = 'INGEST') AS ingest_runs,
+       count(*) FILTER (WHERE job = 'INGEST' AND outcome = 'FAIL') AS ingest_failures,
+       count(*) FILTER (WHERE job <> 'INGEST') AS load_runs,
+       count(*) FILTER (WHERE job <> 'INGEST' AND outcome = 'FAIL') AS load_failures
+FROM runs GROUP BY 1
+"""
+
+FAILURE_MESSAGES_BY_TYPE_SQL = """
+SELECT step_name, trim(split_part(message, chr(10), 1), ' ' || chr(9) || chr(13)) AS message_head,
+       count(*) AS failures, count(DISTINCT run_id) AS runs, max(log_time) AS last_seen
+FROM run_log WHERE status = 'FAIL' GROUP BY 1, 2
+"""

@@ -41,3 +41,61 @@ def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ("raw_id", "batch_n
 def parse_typed_rows(raw: DataFrame) -> DataFrame:
     """One typed row per raw row: raw_id, batch_no and the 17 typed columns."""
     return typed_projection(raw)
+
+
+def _dec_sql(col: str, p: int, s: int) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]*\\.?[0-9]+') THEN TRY_CAST({col} AS DECIMAL({p},{s})) END"
+
+
+def _dec_bad_sql(col: str, p: int, s: int) -> str:
+    return (f"(regexp_full_match({col}, '[0-9]*\\.?[0-9]+') "
+            f"AND TRY_CAST({col} AS DECIMAL({p},{s})) IS NULL)")
+
+
+_US = "regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')"
+_ISO = "regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+_DATE_SQL = (
+    f"CASE WHEN {_US} AND TRY_CAST(split_part(date_text, '/', 3) AS INTEGER) >= 1 THEN "
+    "TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(split_part(date_text, '/', 3) AS INTEGER), "
+    "TRY_CAST(split_part(date_text, '/', 1) AS INTEGER), TRY_CAST(split_part(date_text, '/', 2) AS INTEGER)) AS DATE) "
+    f"WHEN {_ISO} AND substr(date_text, 1, 4) <> '0000' THEN TRY_CAST(date_text AS DATE) END"
+)
+_TIME_OK = ("((TRY_CAST(substr(time_text, 1, 2) AS INTEGER) <= 23 AND TRY_CAST(substr(time_text, 4, 2) AS INTEGER) <= 59)"
+            " OR time_text = '24:00')")
+_TIME_SHAPE = "regexp_full_match(time_text, '[0-9]{2}:[0-9]{2}')"
+
+# Reference SQL (DuckDB): every raw row typed, plus an unconvertible flag.
+TYPED_ROWS_WITH_FLAG_SQL = f"""
+SELECT raw_id, batch_no, landed_at,
+       nullif(invoice_id_text, '') AS invoice_id,
+       upper(trim(branch_text, ' ')) AS branch,
+       nullif(city_text, '') AS city,
+       nullif(customer_type_text, '') AS customer_type,
+       nullif(gender_text, '') AS gender,
+       nullif(product_line_text, '') AS product_line,
+       {_dec_sql('unit_price_text', 10, 2)} AS unit_price,
+       CASE WHEN regexp_full_match(quantity_text, '[0-9]+') THEN TRY_CAST(quantity_text AS INTEGER) END AS quantity,
+       {_dec_sql('tax_text', 10, 4)} AS tax_5_percent,
+       {_dec_sql('total_text', 10, 4)} AS total,
+       {_DATE_SQL} AS date,
+       CASE WHEN {_TIME_SHAPE} AND {_TIME_OK} THEN time_text || ':00' END AS time,
+       trim(payment_text, ' ') AS payment,
+       {_dec_sql('cogs_text', 10, 2)} AS cogs,
+       {_dec_sql('gross_margin_text', 10, 6)} AS gross_margin_percentage,
+       {_dec_sql('gross_income_text', 10, 4)} AS gross_income,
+       {_dec_sql('rating_text', 3, 1)} AS rating,
+       ({_dec_bad_sql('unit_price_text', 10, 2)} OR {_dec_bad_sql('tax_text', 10, 4)}
+        OR {_dec_bad_sql('total_text', 10, 4)} OR {_dec_bad_sql('cogs_text', 10, 2)}
+        OR {_dec_bad_sql('gross_margin_text', 10, 6)} OR {_dec_bad_sql('gross_income_text', 10, 4)}
+        OR {_dec_bad_sql('rating_text', 3, 1)}
+        OR (regexp_full_match(quantity_text, '[0-9]+') AND TRY_CAST(quantity_text AS INTEGER) IS NULL)
+        OR (({_US} OR {_ISO}) AND ({_DATE_SQL}) IS NULL)
+        OR ({_TIME_SHAPE} AND NOT {_TIME_OK})) AS unconvertible
+FROM invoice_raw
+"""
+
+PARSE_TYPED_ROWS_SQL = f"""
+SELECT raw_id, batch_no, invoice_id, branch, city, customer_type, gender, product_line, unit_price, quantity,
+       tax_5_percent, total, date, time, payment, cogs, gross_margin_percentage, gross_income, rating
+FROM ({TYPED_ROWS_WITH_FLAG_SQL})
+"""

@@ -122,3 +122,73 @@ def fact_lineage(raw: DataFrame, snapshot: DataFrame, staged: DataFrame | None =
         F.when(inserted, F.lit("insert")).otherwise(F.lit("update")).alias("last_action"),
         "writes",
     )
+
+
+# Reference SQL (DuckDB) of the replay, built on the staged rows of all batches.
+def _staged_sql() -> str:
+    from tallyspark.plans.staging import STAGED_ROWS_SQL
+    return STAGED_ROWS_SQL
+
+
+def _replayed_fact_sql() -> str:
+    from tallyspark.schema import NON_KEY_COLUMNS
+    first = ", ".join(f"{c} := {c}" for c in KEPT_COLUMNS)
+    last = ", ".join(f"{c} := {c}" for c in UPDATED_COLUMNS)
+    cols = []
+    for c in NON_KEY_COLUMNS:
+        if c in UPDATED_COLUMNS:
+            cols.append(f"CASE WHEN n.invoice_id IS NOT NULL THEN n.l.{c} ELSE t.{c} END AS {c}")
+        else:
+            cols.append(f"CASE WHEN t.invoice_id IS NOT NULL THEN t.{c} ELSE n.f.{c} END AS {c}")
+    return f"""
+WITH staged AS ({_staged_sql()}),
+net AS (
+  SELECT invoice_id,
+         arg_min(struct_pack({first}), batch_no) AS f,
+         arg_max(struct_pack({last}, loaded_at := landed_at), batch_no) AS l
+  FROM staged GROUP BY invoice_id)
+SELECT coalesce(n.invoice_id, t.invoice_id) AS invoice_id, {", ".join(cols)},
+       CASE WHEN n.invoice_id IS NOT NULL THEN n.l.loaded_at ELSE t.loaded_at END AS loaded_at
+FROM fact_snapshot t FULL OUTER JOIN net n ON t.invoice_id = n.invoice_id
+"""
+
+
+TRANSFORM_LOAD_BATCHES_SQL = _replayed_fact_sql()
+
+BATCH_REPLAY_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM invoice_raw) AS raw_cnt, count(*) AS dw_cnt,
+       coalesce(sum(total), 0) AS total_revenue
+FROM ({TRANSFORM_LOAD_BATCHES_SQL})
+"""
+
+BRANCH_CITY_CONFLICTS_SQL = f"""
+SELECT branch, list_sort(list(DISTINCT city)) AS cities, count(*) AS rows
+FROM ({TRANSFORM_LOAD_BATCHES_SQL}) WHERE city IS NOT NULL
+GROUP BY branch HAVING count(DISTINCT city) > 1
+"""
+
+FACT_LINEAGE_SQL = f"""
+WITH staged AS ({_staged_sql()})
+SELECT s.invoice_id, max(s.batch_no) AS last_batch_no, arg_max(s.raw_id, s.batch_no) AS raw_id,
+       CASE WHEN count(*) = 1 AND NOT EXISTS (SELECT 1 FROM fact_snapshot t WHERE t.invoice_id = s.invoice_id)
+            THEN 'insert' ELSE 'update' END AS last_action,
+       count(*) AS writes
+FROM staged s GROUP BY s.invoice_id
+"""
+
+BATCH_MERGE_STATS_SQL = f"""
+WITH staged AS ({_staged_sql()}),
+h AS (
+  SELECT s.batch_no, s.invoice_id, s.total,
+         row_number() OVER w = 1 AND t.invoice_id IS NULL AS inserted,
+         coalesce(s.total, 0) - coalesce(CASE WHEN row_number() OVER w = 1 THEN t.total
+                                              ELSE lag(s.total) OVER w END, 0) AS delta
+  FROM staged s LEFT JOIN fact_snapshot t ON s.invoice_id = t.invoice_id
+  WINDOW w AS (PARTITION BY s.invoice_id ORDER BY s.batch_no)),
+b AS (SELECT batch_no, count(*) AS staged_rows, count(*) FILTER (WHERE inserted) AS inserted_keys,
+             sum(delta) AS delta FROM h GROUP BY batch_no)
+SELECT batch_no, staged_rows, inserted_keys, staged_rows - inserted_keys AS updated_keys,
+       (SELECT count(*) FROM fact_snapshot) + sum(inserted_keys) OVER o AS fact_rows,
+       (SELECT coalesce(sum(total), 0) FROM fact_snapshot) + sum(delta) OVER o AS revenue
+FROM b WINDOW o AS (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -167,3 +167,80 @@ def failed_batch_rows(raw: DataFrame, report: DataFrame) -> DataFrame:
 
 def failed_batch_quarantine(raw: DataFrame) -> DataFrame:
     return failed_batch_rows(raw, batch_gate_report(raw))
+
+
+# Reference SQL (DuckDB) of batch staging, built on the typed rows.
+def _typed_sql() -> str:
+    from tallyspark.operators.typed import TYPED_ROWS_WITH_FLAG_SQL
+    return TYPED_ROWS_WITH_FLAG_SQL
+
+
+_VALID_SQL = ("(date IS NOT NULL AND quantity > 0 AND unit_price >= 0 AND total >= 0 "
+              "AND payment IN ('Cash', 'Credit card', 'Ewallet'))")
+_LIMITS_SQL = {"invoice_id": 50, "branch": 1, "city": 100, "customer_type": 50, "gender": 10,
+               "product_line": 100, "payment": 50}
+_LONG_SQL = " OR ".join(f"coalesce(length(rtrim({c}, ' ')) > {n}, false)" for c, n in _LIMITS_SQL.items())
+
+LATEST_TYPED_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_no, invoice_id ORDER BY raw_id DESC) AS rn,
+         bool_or(unconvertible) OVER (PARTITION BY batch_no, invoice_id) AS key_unconvertible,
+         count(*) OVER (PARTITION BY batch_no, invoice_id) AS rows_seen
+  FROM ({_typed_sql()}) WHERE invoice_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+BATCH_GATE_REPORT_SQL = f"""
+WITH raw_counts AS (
+  SELECT batch_no, count(*) AS raw_rows, count(*) FILTER (WHERE invoice_id_text <> '') AS keyed_rows
+  FROM invoice_raw GROUP BY batch_no),
+latest AS ({LATEST_TYPED_SQL}),
+per_batch AS (
+  SELECT batch_no, count(*) AS distinct_keys, bool_or(key_unconvertible) AS conv,
+         count(*) FILTER (WHERE {_VALID_SQL} AND ({_LONG_SQL})) AS long_rows,
+         count(*) FILTER (WHERE {_VALID_SQL}) AS survivors
+  FROM latest GROUP BY batch_no),
+j AS (
+  SELECT r.batch_no, r.raw_rows, r.keyed_rows, coalesce(p.distinct_keys, 0) AS distinct_keys,
+         CASE WHEN coalesce(p.conv, false) THEN 'conversion' WHEN coalesce(p.long_rows, 0) > 0 THEN 'length'
+              WHEN coalesce(p.survivors, 0) = 0 THEN 'empty' END AS failed_check,
+         coalesce(p.survivors, 0) AS survivors
+  FROM raw_counts r LEFT JOIN per_batch p ON r.batch_no = p.batch_no)
+SELECT batch_no, raw_rows, keyed_rows, distinct_keys,
+       CASE WHEN failed_check IS NULL THEN survivors ELSE 0 END AS staged_rows,
+       CASE WHEN failed_check IS NULL THEN 'SUCCESS' ELSE 'FAIL' END AS status, failed_check
+FROM j
+"""
+
+_CUT = {c: f"CASE WHEN length({c}) > {n} THEN substr({c}, 1, {n}) ELSE {c} END" for c, n in _LIMITS_SQL.items()}
+
+STAGED_ROWS_SQL = f"""
+SELECT l.batch_no, l.raw_id, l.landed_at,
+       {", ".join(f"{_CUT[c]} AS {c}" if c in _CUT else c for c in TYPED_COLUMNS)}
+FROM ({LATEST_TYPED_SQL}) l
+JOIN ({BATCH_GATE_REPORT_SQL}) g ON l.batch_no = g.batch_no AND g.status = 'SUCCESS'
+WHERE l.date IS NOT NULL AND l.quantity > 0 AND l.unit_price >= 0 AND l.total >= 0
+  AND l.payment IN ('Cash', 'Credit card', 'Ewallet')
+"""
+
+STAGE_ALL_BATCHES_SQL = f"SELECT batch_no, {', '.join(TYPED_COLUMNS)} FROM ({STAGED_ROWS_SQL})"
+
+REJECTED_LATEST_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT batch_no, invoice_id, raw_id,
+         CASE WHEN date IS NULL THEN 'date' WHEN NOT coalesce(quantity > 0, false) THEN 'quantity'
+              WHEN NOT coalesce(unit_price >= 0, false) THEN 'unit_price'
+              WHEN NOT coalesce(total >= 0, false) THEN 'total'
+              WHEN NOT coalesce(payment IN ('Cash', 'Credit card', 'Ewallet'), false) THEN 'payment' END AS reason
+  FROM ({LATEST_TYPED_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT batch_no, reason, count(*) AS rejected FROM ({REJECTED_LATEST_ROWS_SQL}) GROUP BY 1, 2
+"""
+
+FAILED_BATCH_QUARANTINE_SQL = f"""
+SELECT r.raw_id, r.batch_no, g.failed_check, {", ".join("r." + c for c in RAW_TEXT_COLUMNS)}
+FROM invoice_raw r JOIN ({BATCH_GATE_REPORT_SQL}) g ON r.batch_no = g.batch_no AND g.status = 'FAIL'
+"""
