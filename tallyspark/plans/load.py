@@ -7,9 +7,10 @@ run as small actions (one row per batch) before anything is written.
 The batch replay applies batches in ascending ``batch_no``. Batches are
 grouped into commits (``batches_per_commit``, all pending batches by
 default); one commit merges its whole group into the fact with a single
-full outer join (see ``tallyspark.plans.replay``), then checks the written
-fact for repeated keys, appends the audit rows of its batches and
-publishes fact and staging together. A rerun resumes after the last
+full outer join (see ``tallyspark.plans.replay``), appends the audit rows
+of its batches and publishes fact and staging together. The starting fact
+is checked for repeated keys before anything is written; staged rows are
+unique per key by construction, so no merged fact can repeat a key. A rerun resumes after the last
 published batch and reaches the same final fact.
 """
 
@@ -85,13 +86,25 @@ def stage_and_write(wh: Warehouse, raw: DataFrame, commit_no: int) -> StagedBatc
     )
     if not good:
         return StagedBatches(report, staged.limit(0), None)
-    path = wh.write_version("staging", staged, commit_no, partition_by=[BATCH])
+    # Contiguous (batch, invoice) ranges per task: few files per batch folder,
+    # and a batch holding most rows still spreads over many tasks.
+    ranged = staged.repartitionByRange(BATCH, KEY)
+    path = wh.write_version("staging", ranged, commit_no, partition_by=[BATCH])
     return StagedBatches(report, wh.read_partitioned(path, BATCH), path)
 
 
-def _fact_totals(fact: DataFrame) -> tuple[int, object]:
-    row = fact.agg(F.count(F.lit(1)), F.coalesce(F.sum("total"), F.lit(0))).collect()[0]
-    return int(row[0]), row[1]
+def _checked_fact_totals(fact: DataFrame) -> tuple[int, object]:
+    """Row count and revenue of a starting fact; refuses a fact that repeats a key.
+
+    One aggregation by key (a partial aggregation, then a small final one)
+    gives the totals and the largest key multiplicity together.
+    """
+    per_key = fact.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("t"))
+    rows, revenue, top = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("t"), F.lit(0)), F.max("n")).collect()[0]
+    if top is not None and top > 1:
+        raise GateError("duplicate", FAIL_MESSAGES["duplicate"])
+    return int(rows), revenue
 
 
 def _group_stats(staged_group: DataFrame, fact_before: DataFrame) -> dict[int, dict]:
@@ -118,7 +131,7 @@ def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, war
     last = wh.last_commit("replay")
     if last is None:
         fact, fact_path, staging_path = snapshot, None, None
-        fact_rows, revenue = _fact_totals(snapshot)
+        fact_rows, revenue = _checked_fact_totals(snapshot)
         pending = raw
     else:
         fact_path, staging_path = last["tables"].get("fact"), last["tables"].get("staging")
@@ -139,8 +152,6 @@ def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, war
             new_fact = upsert_partial(fact, net_changes(staged_g), run_time=None)
             fact_path = wh.write_version("fact", new_fact, commit_no)
             fact = wh.read(fact_path)
-            if duplicate_keys(fact.select(KEY)).limit(1).collect():
-                raise GateError("duplicate", FAIL_MESSAGES["duplicate"])
             staging_path = f"{stg.staging_path}/{BATCH}={ok[-1][BATCH]}"
         elif fact_path is None:
             fact_path = wh.write_version("fact", fact, commit_no)

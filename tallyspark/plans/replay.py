@@ -34,16 +34,17 @@ def net_changes(staged: DataFrame) -> DataFrame:
     batch, updated ones from the last), loaded_at (landed_at of the last
     batch), first_batch, last_batch, last_raw_id and writes.
     """
-    first = F.struct(*KEPT_COLUMNS)
-    last = F.struct(*UPDATED_COLUMNS, F.col("landed_at").alias(LOADED_AT),
-                    F.col(BATCH).alias("last_batch"), F.col("raw_id").alias("last_raw_id"))
+    # batch_no leads both structs and is unique per key, so min and max pick
+    # the first and the last batch's row.
+    first = F.struct(F.col(BATCH).alias("first_batch"), *KEPT_COLUMNS)
+    last = F.struct(F.col(BATCH).alias("last_batch"), *UPDATED_COLUMNS,
+                    F.col("landed_at").alias(LOADED_AT), F.col("raw_id").alias("last_raw_id"))
     g = staged.groupBy(KEY).agg(
-        F.min_by(first, BATCH).alias("_first"),
-        F.max_by(last, BATCH).alias("_last"),
-        F.min(BATCH).alias("first_batch"),
+        F.min(first).alias("_first"),
+        F.max(last).alias("_last"),
         F.count(F.lit(1)).alias("writes"),
     )
-    return g.select(KEY, "_first.*", "_last.*", "first_batch", "writes")
+    return g.select(KEY, "_first.*", "_last.*", "writes")
 
 
 def replay_fact(raw: DataFrame, snapshot: DataFrame, staged: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ fails, in this order of checks, when
 
 The plan scans the raw table once and shuffles it once, on
 (batch_no, invoice_id). One aggregation gives, per key, the winning row
-(``max_by`` over raw_id), the number of rows and whether any of them was
+(the largest struct led by raw_id), the number of rows and whether any of them was
 unconvertible; the partial aggregation runs before the shuffle, so a hot
 invoice id costs one row per map task. Rows without an id form one group
 per batch, which is what the raw and keyed row counts of the batch report
@@ -49,8 +49,10 @@ def latest_rows(raw: DataFrame, carry_raw_text: bool = False) -> DataFrame:
     winner = ["raw_id", "landed_at", *NON_KEY_COLUMNS]
     if carry_raw_text:
         winner.append(F.struct(*RAW_TEXT_COLUMNS).alias("raw_text"))
+    # raw_id leads the struct and is unique, so the largest struct is the
+    # last-arriving row; a plain max buffers less than max_by.
     grouped = parsed.groupBy(BATCH, KEY).agg(
-        F.max_by(F.struct(*winner), "raw_id").alias("_w"),
+        F.max(F.struct(*winner)).alias("_w"),
         F.count(F.lit(1)).alias("rows_seen"),
         F.max(UNCONVERTIBLE).alias(UNCONVERTIBLE),
     )
