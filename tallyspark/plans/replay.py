@@ -193,3 +193,17 @@ SELECT batch_no, staged_rows, inserted_keys, staged_rows - inserted_keys AS upda
        (SELECT coalesce(sum(total), 0) FROM fact_snapshot) + sum(delta) OVER o AS revenue
 FROM b WINDOW o AS (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+REPLAY_CHANGE_SUMMARY_SQL = f"""
+WITH f AS ({TRANSFORM_LOAD_BATCHES_SQL})
+SELECT column_name, changed_keys FROM (
+  SELECT {", ".join(
+      f"count(*) FILTER (WHERE s.{c} IS DISTINCT FROM f.{c}) AS {c}"
+      for c in ("branch", "city", "customer_type", "gender", "product_line", "unit_price", "quantity",
+                "tax_5_percent", "total", "date", "time", "payment", "cogs", "gross_margin_percentage",
+                "gross_income", "rating", "loaded_at"))}
+  FROM fact_snapshot s LEFT JOIN f ON s.invoice_id = f.invoice_id)
+UNPIVOT (changed_keys FOR column_name IN (branch, city, customer_type, gender, product_line, unit_price,
+         quantity, tax_5_percent, total, date, time, payment, cogs, gross_margin_percentage, gross_income,
+         rating, loaded_at))
+"""

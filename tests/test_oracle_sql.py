@@ -51,6 +51,7 @@ CHECKS = {
     "branch_city_conflicts": replay.BRANCH_CITY_CONFLICTS_SQL,
     "fact_lineage": replay.FACT_LINEAGE_SQL,
     "batch_merge_stats": replay.BATCH_MERGE_STATS_SQL,
+    "replay_change_summary": replay.REPLAY_CHANGE_SUMMARY_SQL,
 }
 
 
