@@ -20,10 +20,11 @@ import datetime as dt
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.merge import run_time_literal, upsert_partial
+from tallyspark.operators.ordering import running_totals
 from tallyspark.operators.quality import (
     GateError,
     cut_to_limits,
@@ -32,7 +33,7 @@ from tallyspark.operators.quality import (
 )
 from tallyspark.plans.replay import net_changes, staged_history
 from tallyspark.plans.staging import BATCH, gate_report, latest_rows, surviving_rows
-from tallyspark.schema import KEY, TYPED_COLUMNS, audit_schema
+from tallyspark.schema import KEY, TYPED_COLUMNS
 from tallyspark.sources.store import Warehouse, utc_now
 
 # Audit sequence of a successful transform-load run: (step, status, message).
@@ -55,42 +56,44 @@ FAIL_MESSAGES = {
 }
 
 
-def new_run_ids(n: int) -> list[str]:
-    """n distinct run ids, 'RUN_' plus 8 lower-case hex digits."""
-    base = random.getrandbits(32)
-    return [f"RUN_{(base + i) % (1 << 32):08x}" for i in range(n)]
-
-
 @dataclass
 class StagedBatches:
     """Result of staging a set of raw batches."""
 
-    report: list[dict]          # one dict per batch, ascending batch_no
-    staged: DataFrame           # staged rows of successful batches, with batch_no
-    staging_path: str | None    # staging history written, partitioned by batch_no
+    report: DataFrame                 # one row per batch (checkpointed)
+    outcomes: list[tuple[int, bool]]  # (batch_no, passed) ascending, to cut commit groups
+    staged: DataFrame                 # staged rows of successful batches, with batch_no
+    staging_path: str | None          # staged rows of all batches, sorted by batch_no
 
 
 def stage_and_write(wh: Warehouse, raw: DataFrame, commit_no: int) -> StagedBatches:
     """Stage all batches of ``raw``, run the gates and write the staged rows once.
 
-    The per-key table (one row per batch and invoice) is checkpointed into
-    the shared checkpoint folder, so the gate aggregation and the staged
-    rows read it instead of scanning and shuffling the raw table twice.
+    The per-key table (one row per batch and invoice) and the gate report
+    (one row per batch) are checkpointed into the shared checkpoint folder,
+    so the gates and the staged rows read them instead of scanning and
+    shuffling the raw table again. Only batch numbers and pass flags reach
+    the driver.
     """
     latest = latest_rows(raw).checkpoint(eager=True)
-    report = [r.asDict() for r in gate_report(latest).orderBy(BATCH).collect()]
-    good = [r[BATCH] for r in report if r["status"] == "SUCCESS"]
+    # One row per batch, read several times; its lineage starts at the
+    # checkpoint above, so caching it is enough.
+    report = gate_report(latest).persist()
+    outcomes = [(r[0], r[1]) for r in report.select(BATCH, F.col("status") == "SUCCESS")
+                .orderBy(BATCH).collect()]
+    ok = report.filter(F.col("status") == "SUCCESS").select(BATCH)
     staged = cut_to_limits(
-        surviving_rows(latest).filter(F.col(BATCH).isin(good))
+        surviving_rows(latest).join(ok, BATCH, "left_semi")
         .select(BATCH, "raw_id", "landed_at", *TYPED_COLUMNS)
     )
-    if not good:
-        return StagedBatches(report, staged.limit(0), None)
-    # Contiguous (batch, invoice) ranges per task: few files per batch folder,
-    # and a batch holding most rows still spreads over many tasks.
-    ranged = staged.repartitionByRange(BATCH, KEY)
-    path = wh.write_version("staging", ranged, commit_no, partition_by=[BATCH])
-    return StagedBatches(report, wh.read_partitioned(path, BATCH), path)
+    if not any(passed for _, passed in outcomes):
+        return StagedBatches(report, outcomes, staged.limit(0), None)
+    # Sorted (batch, invoice) ranges per task: a batch is found by the row
+    # groups' min/max statistics, and a batch holding most rows still
+    # spreads over many tasks and files.
+    ranged = staged.repartitionByRange(BATCH, KEY).sortWithinPartitions(BATCH, KEY)
+    path = wh.write_version("staging", ranged, commit_no)
+    return StagedBatches(report, outcomes, wh.read(path), path)
 
 
 def _checked_fact_totals(fact: DataFrame) -> tuple[int, object]:
@@ -107,20 +110,65 @@ def _checked_fact_totals(fact: DataFrame) -> tuple[int, object]:
     return int(rows), revenue
 
 
-def _group_stats(staged_group: DataFrame, fact_before: DataFrame) -> dict[int, dict]:
-    """Per batch of a group: staged rows, inserted keys and revenue change."""
-    rows = (
+def _group_stats(staged_group: DataFrame, fact_before: DataFrame) -> DataFrame:
+    """Per batch of a group: staged rows, inserted keys and revenue change (one row per batch, cached)."""
+    return (
         staged_history(staged_group, fact_before).groupBy(BATCH)
-        .agg(F.count(F.lit(1)).alias("staged_rows"),
+        .agg(F.count(F.lit(1)).alias("staged"),
              F.count_if("inserted").alias("inserted_keys"),
              F.sum("revenue_delta").alias("revenue_delta"))
-        .collect()
+        .persist()
     )
-    return {r[BATCH]: r.asDict() for r in rows}
 
 
-def _audit_rows(spark: SparkSession, entries: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(entries, audit_schema())
+def run_id_column(base: int) -> Column:
+    """'RUN_' plus 8 hex digits, distinct per batch_no within one job."""
+    return F.concat(F.lit("RUN_"), F.lpad(F.lower(F.hex((F.col(BATCH) + F.lit(base)) % F.lit(1 << 32))), 8, "0"))
+
+
+def audit_rows(report: DataFrame, stats: DataFrame | None, fact_rows_before: int,
+               log_time: dt.datetime) -> DataFrame:
+    """Audit rows of a group of batches, built as a distributed DataFrame.
+
+    A successful batch gets the eight-row success sequence, its VALIDATE
+    row carrying the staged count and the fact size after the batch (the
+    size before the group plus keys inserted up to that batch, a running
+    sum in batch order); a failed batch gets one PIPELINE FAIL row.
+    """
+    per = report.select(BATCH, "status", "staged_rows", "failed_check")
+    if stats is None:
+        per = per.withColumn("inserted_keys", F.lit(0).cast("bigint"))
+    else:
+        per = per.join(stats.select(BATCH, "inserted_keys"), BATCH, "left").withColumn(
+            "inserted_keys", F.coalesce(F.col("inserted_keys"), F.lit(0)).cast("bigint"))
+    per = running_totals(per, BATCH, ["inserted_keys"])
+    dw = (F.lit(fact_rows_before) + F.col("inserted_keys_before") + F.col("inserted_keys")).cast("bigint")
+    validate_msg = F.concat(F.lit("staging_cnt="), F.col("staged_rows").cast("string"),
+                            F.lit(", dw_cnt="), dw.cast("string"))
+    steps = []
+    for seq, (step, status, msg) in enumerate(SUCCESS_STEPS, start=1):
+        validated = (step, status) == ("VALIDATE", "SUCCESS")
+        steps.append(F.struct(
+            F.lit(seq).alias("seq"), F.lit(step).alias("step_name"), F.lit(status).alias("status"),
+            (F.col("staged_rows") if validated else F.lit(None).cast("bigint")).alias("staging_cnt"),
+            (dw if validated else F.lit(None).cast("bigint")).alias("dw_cnt"),
+            (validate_msg if validated else F.lit(msg)).alias("message"),
+        ))
+    reason = F.lit(None).cast("string")
+    for check, text in FAIL_MESSAGES.items():
+        reason = F.when(F.col("failed_check") == check, F.lit(text)).otherwise(reason)
+    fail = F.array(F.struct(
+        F.lit(1).alias("seq"), F.lit("PIPELINE").alias("step_name"), F.lit("FAIL").alias("status"),
+        F.lit(None).cast("bigint").alias("staging_cnt"), F.lit(None).cast("bigint").alias("dw_cnt"),
+        F.concat(F.col("failed_check"), F.lit(": "), reason, F.lit(" (batch "),
+                 F.col(BATCH).cast("string"), F.lit(")")).alias("message"),
+    ))
+    rows = per.select(BATCH, run_id_column(random.getrandbits(32)).alias("run_id"),
+                      F.inline(F.when(F.col("status") == "SUCCESS", F.array(*steps)).otherwise(fail)))
+    return rows.select(
+        F.col(BATCH).cast("bigint"), F.col("seq").cast("int"), "run_id", "step_name", "status",
+        "staging_cnt", "dw_cnt", "message", run_time_literal(log_time).alias("log_time"),
+    )
 
 
 def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, warehouse_root: str,
@@ -130,53 +178,43 @@ def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, war
     wh.ensure_audit_log()
     last = wh.last_commit("replay")
     if last is None:
-        fact, fact_path, staging_path = snapshot, None, None
+        fact, fact_path, staging_path, staging_batch = snapshot, None, None, None
         fact_rows, revenue = _checked_fact_totals(snapshot)
         pending = raw
     else:
         fact_path, staging_path = last["tables"].get("fact"), last["tables"].get("staging")
+        staging_batch = last["tables"].get("staging_batch")
         fact = wh.read(fact_path)
         fact_rows, revenue = last["fact_rows"], last["fact_revenue"]
         pending = raw.filter(F.col(BATCH) > F.lit(last["last_batch"]))
     commit_no = wh.next_commit_no()
     stg = stage_and_write(wh, pending, commit_no)
-    size = batches_per_commit or max(len(stg.report), 1)
-    for start in range(0, len(stg.report), size):
-        group = stg.report[start:start + size]
-        lo, hi = group[0][BATCH], group[-1][BATCH]
-        ok = [r for r in group if r["status"] == "SUCCESS"]
-        stats = {}
-        if ok:
+    size = batches_per_commit or max(len(stg.outcomes), 1)
+    for start in range(0, len(stg.outcomes), size):
+        group = stg.outcomes[start:start + size]
+        lo, hi = group[0][0], group[-1][0]
+        passed = [b for b, ok in group if ok]
+        report_g = stg.report.filter(F.col(BATCH).between(lo, hi))
+        stats = None
+        rows_before = fact_rows
+        if passed:
             staged_g = stg.staged.filter(F.col(BATCH).between(lo, hi))
             stats = _group_stats(staged_g, fact)
             new_fact = upsert_partial(fact, net_changes(staged_g), run_time=None)
             fact_path = wh.write_version("fact", new_fact, commit_no)
             fact = wh.read(fact_path)
-            staging_path = f"{stg.staging_path}/{BATCH}={ok[-1][BATCH]}"
+            staging_path, staging_batch = stg.staging_path, passed[-1]
+            inserted, delta = stats.agg(F.coalesce(F.sum("inserted_keys"), F.lit(0)),
+                                        F.coalesce(F.sum("revenue_delta"), F.lit(0))).collect()[0]
+            fact_rows, revenue = fact_rows + int(inserted), revenue + delta
         elif fact_path is None:
             fact_path = wh.write_version("fact", fact, commit_no)
             fact = wh.read(fact_path)
-        entries = []
-        log_time = utc_now()
-        for r, run_id in zip(group, new_run_ids(len(group))):
-            b = r[BATCH]
-            if r["status"] != "SUCCESS":
-                check = r["failed_check"]
-                entries.append((b, 1, run_id, "PIPELINE", "FAIL", None, None,
-                                f"{check}: {FAIL_MESSAGES[check]} (batch {b})", log_time))
-                continue
-            fact_rows += stats[b]["inserted_keys"]
-            revenue = revenue + stats[b]["revenue_delta"]
-            for seq, (step, status, msg) in enumerate(SUCCESS_STEPS, start=1):
-                if (step, status) == ("VALIDATE", "SUCCESS"):
-                    entries.append((b, seq, run_id, step, status, r["staged_rows"], fact_rows,
-                                    f"staging_cnt={r['staged_rows']}, dw_cnt={fact_rows}", log_time))
-                else:
-                    entries.append((b, seq, run_id, step, status, None, None, msg, log_time))
-        wh.append_audit(_audit_rows(spark, entries))
+        wh.append_audit(audit_rows(report_g, stats, rows_before, utc_now()))
         tables = {"fact": fact_path}
         if staging_path:
-            tables["staging"] = staging_path
+            # The staging table of this commit: the last passed batch's rows.
+            tables["staging"], tables["staging_batch"] = staging_path, str(staging_batch)
         wh.publish("replay", tables, commit_no, last_batch=hi, fact_rows=fact_rows, fact_revenue=revenue)
         commit_no += 1
     return fact
@@ -204,28 +242,26 @@ def upsert_batch(spark: SparkSession, staged: DataFrame, start_fact: DataFrame,
     return written
 
 
-def stage_batches_job(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> tuple[DataFrame, list[dict]]:
+def stage_batches_job(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> tuple[DataFrame, DataFrame]:
     """Stage every batch, write the staged rows and publish the newest staging table.
 
-    Each successful batch's staging table is its partition of the staged
-    rows; the published staging table is the last successful batch's, as
-    if each batch had replaced the previous one in turn. Returns the staged
+    Each successful batch's staging table is its rows of the staged table
+    (sorted by batch); the published staging table is the last successful
+    batch's, as if each batch had replaced the previous one in turn. Returns the staged
     rows of all batches (with batch_no) and the per-batch gate report,
-    which names the failed gate of every failed batch.
+    which names the failed gate of every failed batch; the report is
+    published with the staging.
     """
     wh = Warehouse(spark, warehouse_root)
     commit_no = wh.next_commit_no()
     stg = stage_and_write(wh, raw, commit_no)
-    report_path = wh.write_version("gate_report", spark.createDataFrame(
-        stg.report, "batch_no bigint, raw_rows bigint, keyed_rows bigint, distinct_keys bigint, "
-                    "staged_rows bigint, status string, failed_check string"), commit_no)
+    report_path = wh.write_version("gate_report", stg.report, commit_no)
     tables = {"gate_report": report_path}
-    good = [r[BATCH] for r in stg.report if r["status"] == "SUCCESS"]
+    passed = [b for b, ok in stg.outcomes if ok]
     if stg.staging_path:
-        tables["staging_history"] = stg.staging_path
-        tables["staging"] = f"{stg.staging_path}/{BATCH}={good[-1]}"
-    wh.publish("staging", tables, commit_no, last_batch=stg.report[-1][BATCH] if stg.report else None)
-    return stg.staged, stg.report
+        tables["staging"], tables["staging_batch"] = stg.staging_path, str(passed[-1])
+    wh.publish("staging", tables, commit_no, last_batch=stg.outcomes[-1][0] if stg.outcomes else None)
+    return stg.staged, wh.read(report_path)
 
 
 def quarantine_failed_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:

@@ -126,13 +126,24 @@ class Warehouse:
         return self.read(path).withColumn(column, F.col(column).cast(T.LongType()))
 
     def current(self, table: str) -> DataFrame | None:
-        """The version of ``table`` named by the newest commit that has it."""
+        """The version of ``table`` named by the newest commit that has it.
+
+        A commit may name a batch with the version (``<table>_batch``): the
+        table is then that batch's rows of a table sorted by batch_no.
+        """
         c = self.commits()
         if c is None:
             return None
         rows = (c.filter(F.col("tables").getItem(table).isNotNull())
                 .orderBy(F.col("commit_no").desc()).limit(1).collect())
-        return self.read(rows[0]["tables"][table]) if rows else None
+        if not rows:
+            return None
+        tables = rows[0]["tables"]
+        df = self.read(tables[table])
+        batch = tables.get(f"{table}_batch")
+        if batch is not None:
+            df = df.filter(F.col("batch_no") == F.lit(int(batch))).drop("batch_no")
+        return df
 
     # --- audit log -----------------------------------------------------------
 
