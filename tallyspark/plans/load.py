@@ -34,7 +34,7 @@ from tallyspark.operators.quality import (
 from tallyspark.plans.replay import net_changes, staged_history
 from tallyspark.plans.staging import BATCH, gate_report, latest_rows, surviving_rows
 from tallyspark.schema import KEY, TYPED_COLUMNS
-from tallyspark.sources.store import Warehouse, utc_now
+from tallyspark.sources.store import Warehouse, checkpoint_root, utc_now
 
 # Audit sequence of a successful transform-load run: (step, status, message).
 SUCCESS_STEPS = (
@@ -75,6 +75,7 @@ def stage_and_write(wh: Warehouse, raw: DataFrame, commit_no: int) -> StagedBatc
     shuffling the raw table again. Only batch numbers and pass flags reach
     the driver.
     """
+    checkpoint_root(wh.spark)
     latest = latest_rows(raw).checkpoint(eager=True)
     # One row per batch, read several times; its lineage starts at the
     # checkpoint above, so caching it is enough.
@@ -271,8 +272,9 @@ def quarantine_failed_batches(spark: SparkSession, raw: DataFrame, warehouse_roo
     """
     from tallyspark.plans.staging import failed_batch_rows
     wh = Warehouse(spark, warehouse_root)
+    checkpoint_root(spark)
     latest = latest_rows(raw).checkpoint(eager=True)
-    report = spark.createDataFrame(gate_report(latest).collect())
+    report = gate_report(latest).persist()
     commit_no = wh.next_commit_no()
     path = wh.write_version("quarantine", failed_batch_rows(raw, report), commit_no, partition_by=[BATCH])
     wh.publish("quarantine", {"quarantine": path}, commit_no)

@@ -42,10 +42,16 @@ def utc_now() -> dt.datetime:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's SQL warehouse
+    directory (where managed tables live, shared on a cluster) is used and
+    set as the checkpoint folder, so ``checkpoint()`` works too.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that publish tables need a shared folder")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_tallyspark_checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
