@@ -386,3 +386,8 @@ def stream_run_failure_alerts(spark: SparkSession, d: str) -> DataFrame:
     schema = _log(spark, d).schema
     return run_failure_alerts(spark, os.path.join(d, "run_log.parque[t]"), schema,
                               fresh_warehouse_root(spark, "stream_run_failure_alerts"))
+
+
+def invoice_version_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of every invoice the batch replay wrote, with what changed."""
+    return R.invoice_version_history(_raw(spark, d), _fact(spark, d))

@@ -125,6 +125,37 @@ def fact_lineage(raw: DataFrame, snapshot: DataFrame, staged: DataFrame | None =
     )
 
 
+def invoice_version_history(raw: DataFrame, snapshot: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """Every version of every invoice that the replay wrote, in batch order.
+
+    One row per staged (invoice, successful batch): version (1, 2, ... per
+    invoice), the raw row that was staged, insert or update, the load time,
+    and the updatable columns whose value changed against the fact row just
+    before that batch (NULL for an insert). The window runs per invoice over
+    at most one row per batch, joined to the snapshot row of the same key.
+    """
+    staged = stage_batches(raw).staged if staged is None else staged
+    snap = snapshot.select(KEY, F.struct(*UPDATED_COLUMNS).alias("_snap"), F.lit(True).alias("_in_snap"))
+    h = staged.select(BATCH, KEY, "raw_id", "landed_at", F.struct(*UPDATED_COLUMNS).alias("_now")).join(
+        snap, KEY, "left")
+    w = Window.partitionBy(KEY).orderBy(BATCH)
+    version = F.row_number().over(w)
+    before = F.when(version == 1, F.col("_snap")).otherwise(F.lag("_now").over(w))
+    inserted = (version == 1) & F.col("_in_snap").isNull()
+    names = sorted(UPDATED_COLUMNS)
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in names]),
+        lambda x: x.isNotNull())
+    return (
+        h.select(KEY, BATCH, "raw_id", "landed_at", version.alias("version"),
+                 inserted.alias("_inserted"), "_now", before.alias("_before"))
+        .select(KEY, BATCH, "raw_id", F.col("version").cast(T.IntegerType()),
+                F.when(F.col("_inserted"), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
+                F.col("landed_at").alias(LOADED_AT),
+                F.when(~F.col("_inserted"), changed).alias("changed_columns"))
+    )
+
+
 # Reference SQL (DuckDB) of the replay, built on the staged rows of all batches.
 def _staged_sql() -> str:
     from tallyspark.plans.staging import STAGED_ROWS_SQL

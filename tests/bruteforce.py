@@ -119,7 +119,7 @@ def replay(raw_rows: list[dict], fact_rows: list[dict]):
     batches: dict[int, list[dict]] = {}
     for r in raw_rows:
         batches.setdefault(r["batch_no"], []).append(r)
-    stats, lineage = {}, {}
+    stats, lineage, history = {}, {}, []
     for b in sorted(batches):
         check, staged = stage(batches[b])
         if check:
@@ -129,6 +129,11 @@ def replay(raw_rows: list[dict], fact_rows: list[dict]):
         for s in staged:
             k = s["invoice_id"]
             action = "update" if k in fact else "insert"
+            changed = None
+            if k in fact:
+                changed = sorted(c for c in UPDATED if fact[k][c] != s[c])
+            version = (lineage[k][3] if k in lineage else 0) + 1
+            history.append((k, b, s["raw_id"], version, action, batches[b][0]["landed_at"], changed))
             if k in fact:
                 for c in UPDATED:
                     fact[k][c] = s[c]
@@ -140,4 +145,5 @@ def replay(raw_rows: list[dict], fact_rows: list[dict]):
             lineage[k] = (b, s["raw_id"], action, (prev[3] if prev else 0) + 1)
         revenue = sum((r["total"] for r in fact.values() if r["total"] is not None), Decimal(0))
         stats[b] = (len(staged), inserted, len(staged) - inserted, len(fact), revenue)
+    replay.history = history
     return fact, stats, lineage

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyspark.plans.load import replay_batches
-from tallyspark.plans.replay import batch_merge_stats, fact_lineage, replay_fact
+from tallyspark.plans.replay import batch_merge_stats, fact_lineage, invoice_version_history, replay_fact
 from tallyspark.schema import FACT_COLUMNS
 from tallyspark.sources.store import Warehouse
 
@@ -27,32 +27,32 @@ def case(request, spark):
     raw = spark.read.parquet(f"{d}/invoice_raw.parquet")
     snap = spark.read.parquet(f"{d}/fact_snapshot.parquet")
     expected = bruteforce.replay(_rows(raw), _rows(snap))
-    return raw, snap, expected
+    return raw, snap, expected, list(bruteforce.replay.history)
 
 
 def test_final_fact(case):
-    raw, snap, (fact, _, _) = case
+    raw, snap, (fact, _, _), _ = case
     got = {tuple(_norm(r[c]) for c in FACT_COLUMNS) for r in replay_fact(raw, snap).collect()}
     want = {tuple(_norm(r[c]) for c in FACT_COLUMNS) for r in fact.values()}
     assert got == want
 
 
 def test_merge_stats(case):
-    raw, snap, (_, stats, _) = case
+    raw, snap, (_, stats, _), _ = case
     got = {r.batch_no: (r.staged_rows, r.inserted_keys, r.updated_keys, r.fact_rows, r.revenue)
            for r in batch_merge_stats(raw, snap).collect()}
     assert got == stats
 
 
 def test_lineage(case):
-    raw, snap, (_, _, lineage) = case
+    raw, snap, (_, _, lineage), _ = case
     got = {r.invoice_id: (r.last_batch_no, r.raw_id, r.last_action, r.writes)
            for r in fact_lineage(raw, snap).collect()}
     assert got == lineage
 
 
 def test_publishing_replay_with_resume(spark, case, scratch_dir):
-    raw, snap, (fact, stats, _) = case
+    raw, snap, (fact, stats, _), _ = case
     root = f"{scratch_dir}/wh"
     first_batches = sorted(stats)[: len(stats) // 3]
     replay_batches(spark, raw.filter(raw.batch_no <= first_batches[-1]), snap, root, batches_per_commit=7)
@@ -75,3 +75,10 @@ def test_publishing_replay_with_resume(spark, case, scratch_dir):
             assert [e[1:3] for e in entries] == [("PIPELINE", "FAIL")]
     run_ids = [entries[0][3] for entries in per_batch.values()]
     assert len(set(run_ids)) == len(run_ids)
+
+
+def test_version_history(case):
+    raw, snap, _, history = case
+    got = sorted((r.invoice_id, r.batch_no, r.raw_id, r.version, r.action, r.loaded_at, r.changed_columns)
+                 for r in invoice_version_history(raw, snap).collect())
+    assert got == sorted(history)
