@@ -391,3 +391,8 @@ def stream_run_failure_alerts(spark: SparkSession, d: str) -> DataFrame:
 def invoice_version_history(spark: SparkSession, d: str) -> DataFrame:
     """Every version of every invoice the batch replay wrote, with what changed."""
     return R.invoice_version_history(_raw(spark, d), _fact(spark, d))
+
+
+def kept_column_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Per batch and kept column: incoming values the partial update discarded."""
+    return R.kept_column_drift(_raw(spark, d), _fact(spark, d))

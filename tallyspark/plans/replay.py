@@ -156,6 +156,36 @@ def invoice_version_history(raw: DataFrame, snapshot: DataFrame, staged: DataFra
     )
 
 
+def kept_column_drift(raw: DataFrame, snapshot: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """Per batch and kept column: updated invoices whose incoming value the merge discarded.
+
+    An update keeps gender, tax, date, time, cogs, margin and gross income
+    as the fact already has them: the snapshot's values, or those of the
+    batch that first inserted the invoice. One row per (batch_no,
+    column_name) with at least one such key: discarded, the keys whose
+    staged value differs (NULL against a value counts). Windows run per
+    invoice over at most one row per batch.
+    """
+    staged = stage_batches(raw).staged if staged is None else staged
+    snap = snapshot.select(KEY, F.struct(*KEPT_COLUMNS).alias("_snap"), F.lit(True).alias("_in_snap"))
+    h = staged.select(BATCH, KEY, F.struct(*KEPT_COLUMNS).alias("_now")).join(snap, KEY, "left")
+    w = Window.partitionBy(KEY).orderBy(BATCH)
+    first = F.first("_now").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = F.when(F.col("_in_snap"), F.col("_snap")).otherwise(first)
+    updates = h.select(BATCH, "_now", kept.alias("_kept"),
+                       (F.col("_in_snap").isNotNull() | (F.row_number().over(w) > 1)).alias("_update"))
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (~F.col(f"_now.{c}").eqNullSafe(F.col(f"_kept.{c}"))).alias("_differs"))
+        for c in KEPT_COLUMNS
+    ])
+    return (
+        updates.filter("_update").select(BATCH, F.inline(pairs))
+        .filter("_differs")
+        .groupBy(BATCH, "column_name").agg(F.count(F.lit(1)).alias("discarded"))
+    )
+
+
 # Reference SQL (DuckDB) of the replay, built on the staged rows of all batches.
 def _staged_sql() -> str:
     from tallyspark.plans.staging import STAGED_ROWS_SQL

@@ -28,6 +28,7 @@ LIMITS = {"invoice_id": 50, "customer_type": 50, "payment": 50, "city": 100, "pr
           "gender": 10, "branch": 1}
 UPDATED = ["branch", "city", "customer_type", "product_line", "unit_price", "quantity", "total",
            "payment", "rating"]
+KEPT = ["gender", "tax_5_percent", "date", "time", "cogs", "gross_margin_percentage", "gross_income"]
 
 
 def parse(row: dict) -> tuple[dict, bool]:
@@ -119,7 +120,7 @@ def replay(raw_rows: list[dict], fact_rows: list[dict]):
     batches: dict[int, list[dict]] = {}
     for r in raw_rows:
         batches.setdefault(r["batch_no"], []).append(r)
-    stats, lineage, history = {}, {}, []
+    stats, lineage, history, drift = {}, {}, [], {}
     for b in sorted(batches):
         check, staged = stage(batches[b])
         if check:
@@ -134,6 +135,10 @@ def replay(raw_rows: list[dict], fact_rows: list[dict]):
                 changed = sorted(c for c in UPDATED if fact[k][c] != s[c])
             version = (lineage[k][3] if k in lineage else 0) + 1
             history.append((k, b, s["raw_id"], version, action, batches[b][0]["landed_at"], changed))
+            if k in fact:
+                for c in KEPT:
+                    if fact[k][c] != s[c]:
+                        drift[(b, c)] = drift.get((b, c), 0) + 1
             if k in fact:
                 for c in UPDATED:
                     fact[k][c] = s[c]
@@ -146,4 +151,5 @@ def replay(raw_rows: list[dict], fact_rows: list[dict]):
         revenue = sum((r["total"] for r in fact.values() if r["total"] is not None), Decimal(0))
         stats[b] = (len(staged), inserted, len(staged) - inserted, len(fact), revenue)
     replay.history = history
+    replay.drift = drift
     return fact, stats, lineage

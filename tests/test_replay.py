@@ -5,7 +5,13 @@ from decimal import Decimal
 import pytest
 
 from tallyspark.plans.load import replay_batches
-from tallyspark.plans.replay import batch_merge_stats, fact_lineage, invoice_version_history, replay_fact
+from tallyspark.plans.replay import (
+    batch_merge_stats,
+    fact_lineage,
+    invoice_version_history,
+    kept_column_drift,
+    replay_fact,
+)
 from tallyspark.schema import FACT_COLUMNS
 from tallyspark.sources.store import Warehouse
 
@@ -27,7 +33,7 @@ def case(request, spark):
     raw = spark.read.parquet(f"{d}/invoice_raw.parquet")
     snap = spark.read.parquet(f"{d}/fact_snapshot.parquet")
     expected = bruteforce.replay(_rows(raw), _rows(snap))
-    return raw, snap, expected, list(bruteforce.replay.history)
+    return raw, snap, expected, (list(bruteforce.replay.history), dict(bruteforce.replay.drift))
 
 
 def test_final_fact(case):
@@ -78,7 +84,13 @@ def test_publishing_replay_with_resume(spark, case, scratch_dir):
 
 
 def test_version_history(case):
-    raw, snap, _, history = case
+    raw, snap, _, (history, _) = case
     got = sorted((r.invoice_id, r.batch_no, r.raw_id, r.version, r.action, r.loaded_at, r.changed_columns)
                  for r in invoice_version_history(raw, snap).collect())
     assert got == sorted(history)
+
+
+def test_kept_column_drift(case):
+    raw, snap, _, (_, drift) = case
+    got = {(r.batch_no, r.column_name): r.discarded for r in kept_column_drift(raw, snap).collect()}
+    assert got == drift
