@@ -34,7 +34,7 @@ def latest_row_per_invoice(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the latest row per batch and invoice id.
+# SQL for DuckDB stating the same result of the latest row per batch and invoice id.
 LATEST_ROW_PER_INVOICE_SQL = """
 SELECT batch_no, invoice_id_text AS invoice_id, max(raw_id) AS raw_id, count(*) AS rows_seen
 FROM invoice_raw WHERE invoice_id_text <> '' GROUP BY batch_no, invoice_id_text

@@ -110,7 +110,7 @@ def _changed_list_sql(columns: tuple[str, ...]) -> str:
     return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
-# Reference SQL (DuckDB) of the merge previews.
+# SQL for DuckDB stating the same result of the merge previews.
 MERGE_PREVIEW_CHANGES_SQL = f"""
 SELECT s.invoice_id, {_changed_list_sql(UPDATED_COLUMNS)} AS changed_columns,
        CAST(len({_changed_list_sql(UPDATED_COLUMNS)}) AS INTEGER) AS n_changed

@@ -183,7 +183,7 @@ def approx_total_quantiles(fact: DataFrame, probabilities=(0.5, 0.9, 0.99),
     return q.select(F.inline(rows))
 
 
-# Reference SQL (DuckDB) of the fact reports, over a view per input table.
+# SQL for DuckDB stating the same result of the fact reports, over a view per input table.
 REVENUE_BY_BRANCH_MONTH_SQL = """
 SELECT branch, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS invoices,
        sum(quantity) AS quantity, coalesce(sum(total), 0) AS revenue

@@ -152,7 +152,7 @@ def unconvertible_any():
     return reduce(or_, [p.unconvertible for _, p in parsed_fields()])
 
 
-# Reference SQL (DuckDB) of the raw-feed profiles.
+# SQL for DuckDB stating the same result of the raw-feed profiles.
 PAYMENT_TEXT_VALUES_SQL = """
 SELECT payment_text, trim(payment_text, ' ') AS payment,
        trim(payment_text, ' ') IN ('Cash', 'Credit card', 'Ewallet') AS allowed, count(*) AS rows

@@ -144,7 +144,7 @@ def require_unique_non_null_keys(df: DataFrame, key: str = KEY, what: str = "sou
         raise GateError("duplicate", f"{what} has a NULL or repeated {key}")
 
 
-# Reference SQL (DuckDB) of the quality checks.
+# SQL for DuckDB stating the same result of the quality checks.
 DUPLICATE_FACT_KEYS_SQL = """
 SELECT invoice_id, count(*) AS cnt FROM fact_snapshot GROUP BY invoice_id HAVING count(*) > 1
 """

@@ -71,7 +71,7 @@ def failure_messages_by_type(log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the audit-log reports.
+# SQL for DuckDB stating the same result of the audit-log reports.
 RUN_OUTCOMES_SQL = """
 SELECT run_id,
        CASE WHEN bool_or(step_name = 'INGEST') THEN 'INGEST' ELSE 'TRANSFORM_LOAD' END AS job,

@@ -64,7 +64,7 @@ _TIME_OK = ("((TRY_CAST(substr(time_text, 1, 2) AS INTEGER) <= 23 AND TRY_CAST(s
             " OR time_text = '24:00')")
 _TIME_SHAPE = "regexp_full_match(time_text, '[0-9]{2}:[0-9]{2}')"
 
-# Reference SQL (DuckDB): every raw row typed, plus an unconvertible flag.
+# SQL for DuckDB stating the same result: every raw row typed, plus an unconvertible flag.
 TYPED_ROWS_WITH_FLAG_SQL = f"""
 SELECT raw_id, batch_no, landed_at,
        nullif(invoice_id_text, '') AS invoice_id,

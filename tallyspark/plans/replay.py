@@ -186,7 +186,7 @@ def kept_column_drift(raw: DataFrame, snapshot: DataFrame, staged: DataFrame | N
     )
 
 
-# Reference SQL (DuckDB) of the replay, built on the staged rows of all batches.
+# SQL for DuckDB stating the same result of the replay, built on the staged rows of all batches.
 def _staged_sql() -> str:
     from tallyspark.plans.staging import STAGED_ROWS_SQL
     return STAGED_ROWS_SQL

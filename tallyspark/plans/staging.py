@@ -171,7 +171,7 @@ def failed_batch_quarantine(raw: DataFrame) -> DataFrame:
     return failed_batch_rows(raw, batch_gate_report(raw))
 
 
-# Reference SQL (DuckDB) of batch staging, built on the typed rows.
+# SQL for DuckDB stating the same result of batch staging, built on the typed rows.
 def _typed_sql() -> str:
     from tallyspark.operators.typed import TYPED_ROWS_WITH_FLAG_SQL
     return TYPED_ROWS_WITH_FLAG_SQL

@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Spark jobs against SQL statements of the same results, run by DuckDB over the same tables."""
 
 import math
 from decimal import Decimal
