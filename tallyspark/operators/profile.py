@@ -193,3 +193,20 @@ WITH g AS (SELECT batch_no, count(*) AS n FROM invoice_raw
            HAVING count(*) > 1)
 SELECT batch_no, count(*) AS repeat_groups, sum(n - 1) AS surplus_rows FROM g GROUP BY batch_no
 """
+
+
+def _raw_column_profile_sql() -> str:
+    from tallyspark.operators.typed import _BAD_SQL, TYPED_ROWS_WITH_FLAG_SQL
+    from tallyspark.schema import FIELDS
+    parts = []
+    for f in FIELDS:
+        bad = _BAD_SQL.get(f.raw, "false").replace(f.raw, f"r.{f.raw}")
+        parts.append(
+            f"SELECT '{f.raw}' AS column_name, count(*) FILTER (WHERE r.{f.raw} = '') AS blank_rows, "
+            f"count(*) FILTER (WHERE t.{f.name} IS NULL) AS null_after_parse, "
+            f"count(*) FILTER (WHERE {bad}) AS unconvertible_rows "
+            f"FROM invoice_raw r JOIN ({TYPED_ROWS_WITH_FLAG_SQL}) t ON r.raw_id = t.raw_id")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = _raw_column_profile_sql()

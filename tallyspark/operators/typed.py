@@ -99,3 +99,36 @@ SELECT raw_id, batch_no, invoice_id, branch, city, customer_type, gender, produc
        tax_5_percent, total, date, time, payment, cogs, gross_margin_percentage, gross_income, rating
 FROM ({TYPED_ROWS_WITH_FLAG_SQL})
 """
+
+_BAD_SQL = {
+    "unit_price_text": _dec_bad_sql("unit_price_text", 10, 2),
+    "quantity_text": "(regexp_full_match(quantity_text, '[0-9]+') AND TRY_CAST(quantity_text AS INTEGER) IS NULL)",
+    "tax_text": _dec_bad_sql("tax_text", 10, 4),
+    "total_text": _dec_bad_sql("total_text", 10, 4),
+    "date_text": f"(({_US} OR {_ISO}) AND ({_DATE_SQL}) IS NULL)",
+    "time_text": f"({_TIME_SHAPE} AND NOT {_TIME_OK})",
+    "cogs_text": _dec_bad_sql("cogs_text", 10, 2),
+    "gross_margin_text": _dec_bad_sql("gross_margin_text", 10, 6),
+    "gross_income_text": _dec_bad_sql("gross_income_text", 10, 4),
+    "rating_text": _dec_bad_sql("rating_text", 3, 1),
+}
+
+CONVERSION_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT raw_id, batch_no, '{col}' AS column_name, {col} AS text FROM invoice_raw "
+    f"WHERE invoice_id_text <> '' AND {bad}"
+    for col, bad in _BAD_SQL.items()
+)
+
+DATE_SHAPE_COUNTS_SQL = f"""
+SELECT batch_no,
+       CASE WHEN {_US} THEN 'us' WHEN {_ISO} THEN 'iso' WHEN date_text = '' THEN 'empty' ELSE 'other' END AS shape,
+       count(*) AS rows, count(*) FILTER (WHERE {_BAD_SQL['date_text']}) AS unconvertible
+FROM invoice_raw GROUP BY 1, 2
+"""
+
+LATE_ROWS_PER_BATCH_SQL = f"""
+WITH t AS (SELECT batch_no, CAST(landed_at AS DATE) - ({_DATE_SQL}) AS lag FROM invoice_raw)
+SELECT batch_no, count(lag) AS dated_rows, count(*) FILTER (WHERE lag > 7) AS late_rows,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM t GROUP BY batch_no
+"""

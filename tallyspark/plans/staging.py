@@ -246,3 +246,11 @@ FAILED_BATCH_QUARANTINE_SQL = f"""
 SELECT r.raw_id, r.batch_no, g.failed_check, {", ".join("r." + c for c in RAW_TEXT_COLUMNS)}
 FROM invoice_raw r JOIN ({BATCH_GATE_REPORT_SQL}) g ON r.batch_no = g.batch_no AND g.status = 'FAIL'
 """
+
+LENGTH_VIOLATIONS_SQL = f"""
+WITH s AS (SELECT * FROM ({LATEST_TYPED_SQL}) WHERE {_VALID_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT batch_no, invoice_id, '{c}' AS column_name, CAST(length(rtrim({c}, ' ')) AS INTEGER) AS value_length "
+    f"FROM s WHERE length(rtrim({c}, ' ')) > {n}"
+    for c, n in _LIMITS_SQL.items()
+)

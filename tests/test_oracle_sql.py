@@ -52,6 +52,11 @@ CHECKS = {
     "fact_lineage": replay.FACT_LINEAGE_SQL,
     "batch_merge_stats": replay.BATCH_MERGE_STATS_SQL,
     "replay_change_summary": replay.REPLAY_CHANGE_SUMMARY_SQL,
+    "conversion_violations": typed.CONVERSION_VIOLATIONS_SQL,
+    "date_shape_counts": typed.DATE_SHAPE_COUNTS_SQL,
+    "late_rows_per_batch": typed.LATE_ROWS_PER_BATCH_SQL,
+    "length_violations": staging.LENGTH_VIOLATIONS_SQL,
+    "raw_column_profile": profile.RAW_COLUMN_PROFILE_SQL,
 }
 
 
