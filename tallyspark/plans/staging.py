@@ -110,17 +110,17 @@ def stage_batches(raw: DataFrame, report: DataFrame | None = None) -> Staging:
     """Stage every batch; only batches that pass all gates keep rows.
 
     ``staged`` has batch_no, raw_id, landed_at and the 17 typed columns.
-    The batch status table joined to it holds one row per batch_no: the
-    number of ingest batches, one per landing day, bounds it, so it is
-    broadcast. A caller that already collected the report may pass it in
-    (as a small DataFrame) to reuse it.
+    The batch status table joined to it holds one row per batch_no; with
+    adaptive execution its measured size decides at run time whether it is
+    broadcast or joined by a shuffle. A caller that already has the report
+    may pass it in to reuse it.
     """
     latest = latest_rows(raw)
     report = gate_report(latest) if report is None else report
     ok = report.filter(F.col("status") == "SUCCESS").select(BATCH)
     staged = (
         surviving_rows(latest)
-        .join(F.broadcast(ok), BATCH, "left_semi")
+        .join(ok, BATCH, "left_semi")
         .select(BATCH, "raw_id", "landed_at", *TYPED_COLUMNS)
     )
     return Staging(latest, report, cut_to_limits(staged))
@@ -160,10 +160,11 @@ def reject_reason_counts(raw: DataFrame) -> DataFrame:
 def failed_batch_rows(raw: DataFrame, report: DataFrame) -> DataFrame:
     """Raw rows of every failed batch, tagged with the failing check.
 
-    ``report`` has one row per batch, so it is broadcast to the raw scan.
+    ``report`` has one row per batch; adaptive execution broadcasts it to
+    the raw scan when its measured size allows.
     """
     failed = report.filter(F.col("status") == "FAIL").select(BATCH, "failed_check")
-    return raw.join(F.broadcast(failed), BATCH, "inner").select(
+    return raw.join(failed, BATCH, "inner").select(
         "raw_id", BATCH, "failed_check", *RAW_TEXT_COLUMNS)
 
 
