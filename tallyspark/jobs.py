@@ -396,3 +396,9 @@ def invoice_version_history(spark: SparkSession, d: str) -> DataFrame:
 def kept_column_drift(spark: SparkSession, d: str) -> DataFrame:
     """Per batch and kept column: incoming values the partial update discarded."""
     return R.kept_column_drift(_raw(spark, d), _fact(spark, d))
+
+
+def feed_duplicate_files(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted exports whose records exactly repeat another export's."""
+    from tallyspark.plans.feed import feed_duplicate_files as duplicates
+    return duplicates(_lines(spark, d))
