@@ -36,17 +36,25 @@ from tallyspark.schema import KEY, NON_KEY_COLUMNS, RAW_TEXT_COLUMNS, TYPED_COLU
 BATCH = "batch_no"
 
 
-def latest_rows(raw: DataFrame, carry_raw_text: bool = False) -> DataFrame:
+# Typed columns the gates and the validity filter look at: the report-only
+# plans carry just these through the shuffle.
+GATE_COLUMNS = ("branch", "city", "customer_type", "gender", "product_line", "unit_price",
+                "quantity", "total", "date", "payment")
+
+
+def latest_rows(raw: DataFrame, carry_raw_text: bool = False,
+                columns: tuple[str, ...] | None = None) -> DataFrame:
     """Per (batch_no, invoice_id), the winning typed row.
 
     Columns: batch_no, invoice_id (NULL for the group of keyless rows),
-    raw_id and landed_at of the winner, the 16 typed non-key columns,
-    rows_seen and ``_unconvertible`` (any row of the group). With
-    ``carry_raw_text`` the winner's 17 raw texts ride along as ``raw_text``.
+    raw_id and landed_at of the winner, the 16 typed non-key columns (or
+    just ``columns``), rows_seen and ``_unconvertible`` (any row of the
+    group, whatever ``columns`` holds). With ``carry_raw_text`` the
+    winner's 17 raw texts ride along as ``raw_text``.
     """
     keep = ("raw_id", BATCH, "landed_at") + (RAW_TEXT_COLUMNS if carry_raw_text else ())
     parsed = typed_projection(raw, keep=keep, with_flag=True)
-    winner = ["raw_id", "landed_at", *NON_KEY_COLUMNS]
+    winner = ["raw_id", "landed_at", *(NON_KEY_COLUMNS if columns is None else columns)]
     if carry_raw_text:
         winner.append(F.struct(*RAW_TEXT_COLUMNS).alias("raw_text"))
     # raw_id leads the struct and is unique, so the largest struct is the
@@ -89,7 +97,7 @@ def gate_report(latest: DataFrame) -> DataFrame:
 
 
 def batch_gate_report(raw: DataFrame) -> DataFrame:
-    return gate_report(latest_rows(raw))
+    return gate_report(latest_rows(raw, columns=GATE_COLUMNS))
 
 
 def surviving_rows(latest: DataFrame) -> DataFrame:
@@ -116,7 +124,7 @@ def stage_batches(raw: DataFrame, report: DataFrame | None = None) -> Staging:
     may pass it in to reuse it.
     """
     latest = latest_rows(raw)
-    report = gate_report(latest) if report is None else report
+    report = batch_gate_report(raw) if report is None else report
     ok = report.filter(F.col("status") == "SUCCESS").select(BATCH)
     staged = (
         surviving_rows(latest)
@@ -133,7 +141,7 @@ def stage_all_batches(raw: DataFrame) -> DataFrame:
 
 def length_violations(raw: DataFrame) -> DataFrame:
     """Surviving values over their column limit, per batch, key and column."""
-    return length_violations_of(surviving_rows(latest_rows(raw)), [BATCH, KEY])
+    return length_violations_of(surviving_rows(latest_rows(raw, columns=GATE_COLUMNS)), [BATCH, KEY])
 
 
 def rejected_latest_rows(raw: DataFrame, carry_raw_text: bool = False) -> DataFrame:
@@ -142,7 +150,7 @@ def rejected_latest_rows(raw: DataFrame, carry_raw_text: bool = False) -> DataFr
     if carry_raw_text:
         cols.append("raw_text")
     return (
-        latest_rows(raw, carry_raw_text=carry_raw_text)
+        latest_rows(raw, carry_raw_text=carry_raw_text, columns=GATE_COLUMNS)
         .filter(_keyed())
         .select(*cols)
         .filter(F.col("reason").isNotNull())
