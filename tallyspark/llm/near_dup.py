@@ -5,7 +5,9 @@ and every bin keeps its least value. Empty bins borrow from a full bin that a
 fixed random probe order names (optimal densification). Runs of bins form
 bands; documents that agree on a band share a bucket. Each bucket links its
 members to one hub, so candidates grow with the members and not with their
-pairs; links are confirmed on the full sets.
+pairs; links are confirmed on the full sets. Members that no hub has linked are
+then compared with the rest of their bucket, unless what both share with the hub
+rules a link out.
 """
 
 from __future__ import annotations
@@ -106,69 +108,99 @@ def _signed(docs: DataFrame, text_col: str, size: int) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets reach the similarity."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Compare the full shingle sets of pairs (a, b).
+
+    Returns a, b, linked (similar enough), and where in the set of ``a`` the
+    set of ``b`` agrees: ``agrees`` has one bit per shingle of ``a``, ``other``
+    counts the shingles that only ``b`` has and ``other_bits`` marks them in a
+    256-bit map.
+    """
     per_cent = round(threshold * 100)
 
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
+        last, left = (None, None), np.empty(0, np.uint64)
         for batch in batches:
-            keep, last, left = [], (None, None), np.empty(0, np.uint64)
+            rows = []
             for row in batch.itertuples(index=False):
                 if last != (row.a, row.text_a):
                     last, left = (row.a, row.text_a), shingle_set(row.text_a, size, hashes)
                 right = shingle_set(row.text_b, size, hashes)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                if both and 100 * both >= per_cent * (len(left) + len(right) - both):
-                    keep.append((row.a, row.b))
-            yield pd.DataFrame(keep, columns=["a", "b"])
+                agrees = np.zeros(-len(left) % 64 + len(left), bool)
+                agrees[: len(left)] = np.isin(left, right, assume_unique=True)
+                marks = np.zeros(256, bool)
+                marks[np.setdiff1d(right, left, assume_unique=True) >> np.uint64(56)] = True
+                both = int(agrees.sum())
+                linked = both > 0 and 100 * both >= per_cent * (len(left) + len(right) - both)
+                rows.append((row.a, row.b, linked, np.packbits(agrees).view(np.int64), len(right) - both, np.packbits(marks).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["a", "b", "linked", "agrees", "other", "other_bits"])
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a long, b long")
+    return pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInPandas(
+        compare, "a long, b long, linked boolean, agrees array<long>, other long, other_bits array<long>"
+    )
+
 
+def _overlap_suffices(both: Column, one: Column, other: Column, threshold: float) -> Column:
+    """Whether an overlap of ``both`` makes sets of the given sizes similar enough."""
+    return both * 100 >= (one + other - both) * round(threshold * 100)
 
-def _sizes_allow(one: Column, other: Column, threshold: float) -> Column:
-    return F.least(one, other) * 100 >= F.greatest(one, other) * round(threshold * 100)
 
+def _with_hubs(buckets: DataFrame) -> DataFrame:
+    """Name the hub of each bucket: the member that meets the most others over all buckets.
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    In a group of edited copies that is one close to the original, so it links
+    most of them at once.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"))
+    met = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("members").alias("met"))
+    ranked = written(buckets.join(met, "node"))
+    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("met", "node", "n")).alias("hub"))
+    return ranked.join(hubs, "bucket").select("bucket", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"))
 
 
 def _star_pairs(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Each member of a bucket with the bucket's hub."""
-    hubs = buckets.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("bucket", "node").alias("draw"), "node", "n")).alias("hub"), F.count("*").alias("members")
-    ).where("members > 1").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"))
-    return (
-        buckets.join(hubs, "bucket")
-        .where((F.col("node") != F.col("hub")) & _sizes_allow(F.col("n"), F.col("hub_n"), threshold))
-        .select(*_ordered(F.col("node"), F.col("hub")))
-        .distinct()
-    )
+    """Each bucket's hub (a) with every other member (b) of a fitting size."""
+    fits = _overlap_suffices(F.least("n", "hub_n"), F.col("n"), F.col("hub_n"), threshold)
+    return buckets.where((F.col("node") != F.col("hub")) & fits).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def _pairs_between_components(buckets: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that the hubs left open: same bucket, components still apart.
+def _common_bits(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda acc, bits: acc + bits)
 
-    Members of a bucket's leading component need no further pairs among
-    themselves, so large groups of copies add nothing here.
+
+def _open_pairs(buckets: DataFrame, compared: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a bucket that may be similar while their components are still apart.
+
+    Members of a bucket's leading component need no pairs among themselves.
+    For the others, what both share with the hub bounds what they share with
+    each other, so almost no pair within a large group of copies is made.
     """
-    labelled = buckets.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "component", F.coalesce("component_id", "node")
-    ).drop("component_id")
-    open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    members = written(labelled.join(open_buckets, "bucket", "left_semi"))
+    labelled = buckets.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component_id", "node"))
+    apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    seen = compared.groupBy(F.col("a").alias("hub"), F.col("b").alias("node")).agg(F.max(F.struct("other", "agrees", "other_bits")).alias("seen"))
+    members = written(
+        labelled.join(apart.select("bucket"), "bucket", "left_semi")
+        .join(seen, ["hub", "node"], "left")
+        .select("bucket", "node", "n", "component", "seen", (F.col("node") == F.col("hub")).alias("is_hub"))
+    )
     counted = members.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    leading = counted.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("lead")).select("bucket", F.col("lead.component").alias("lead"))
-    minor = members.join(leading, "bucket").where("component != lead").select(
-        "bucket", F.col("node").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component")
+    leading = counted.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("lead"))
+    members = members.where("not is_hub")
+    minor = members.join(leading, "bucket").where("component != lead.component").select(
+        "bucket", F.struct("node", "n", "component", "seen").alias("x")
     )
+    common = _common_bits("seen.agrees", "x.seen.agrees")
+    # Shingles of one map bit count for one, so those beyond the set bits are added back.
+    folded = F.col("seen.other") - _common_bits("seen.other_bits", "seen.other_bits")
+    common_other = F.least("seen.other", "x.seen.other", _common_bits("seen.other_bits", "x.seen.other_bits") + folded)
+    most = F.least("n", "x.n", F.coalesce(common + common_other, F.col("n")))
     return (
         members.join(minor, "bucket")
-        .where((F.col("component") != F.col("x_component")) & _sizes_allow(F.col("n"), F.col("x_n"), threshold))
-        .select(*_ordered(F.col("node"), F.col("x")))
+        .where((F.col("component") != F.col("x.component")) & _overlap_suffices(most, F.col("n"), F.col("x.n"), threshold))
+        .select(F.least("node", "x.node").alias("a"), F.greatest("node", "x.node").alias("b"))
         .distinct()
     )
 
@@ -195,15 +227,15 @@ def near_duplicates(
 
     buckets = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
-    buckets = written(buckets.join(shared, "bucket", "left_semi"))
+    buckets = written(_with_hubs(buckets.join(shared, "bucket", "left_semi")))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     own = named.where("doc_id != node").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("a", "b")
-    first = written(_similar(written(_star_pairs(buckets, threshold)), texts, shingle_words, threshold))
-    tied = first.unionByName(own)
-    open_pairs = written(_pairs_between_components(buckets, connected_components(tied), threshold))
-    second = written(_similar(open_pairs, texts, shingle_words, threshold))
-    components = connected_components(tied.unionByName(second))
+    compared = written(_compared(written(_star_pairs(buckets, threshold)), texts, shingle_words, threshold))
+    links = own.unionByName(compared.where("linked").select("a", "b"))
+    left_open = written(_open_pairs(buckets, compared, connected_components(links), threshold))
+    late = written(_compared(left_open, texts, shingle_words, threshold).where("linked").select("a", "b"))
+    components = connected_components(links.unionByName(late))
 
     of_document = named.join(components.withColumnRenamed("id", "node"), "node", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component_id", "node")).alias("component_id")
