@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, licenses, near_dup, quality_rules
+from tallyspark.llm import decontaminate, licenses, line_quality, lm_score, near_dup, packing, pages, personal_data, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,28 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return decontaminate.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 subword ids."""
+    return packing.packed(_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data(_table(spark, tables_dir, "documents"))
+
+
+def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by its lines, learned from the labelled documents."""
+    return line_quality.line_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def language_model_document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under the attention model."""
+    return lm_score.language_model_scores(_table(spark, tables_dir, "documents"))
