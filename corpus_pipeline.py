@@ -17,7 +17,7 @@ from tallyspark.llm.tables import written
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
     trusted = quality_rules.trusted_documents(spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_rules.judged(docs, quality_rules.target_weights(docs, trusted)).where("kept").select("row.*")
+    return quality_rules.accepted(docs, quality_rules.target_weights(docs, trusted))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

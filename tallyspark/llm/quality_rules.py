@@ -137,6 +137,13 @@ def judged(docs: DataFrame, weights: list[float]) -> DataFrame:
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= MIN_SCORE))
 
 
+def accepted(docs: DataFrame, weights: list[float]) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps, unchanged."""
+    # The row number stops the optimizer from copying the rules into the filter, term by term.
+    numbered = judged(docs, weights).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return numbered.where("kept and number >= 0").select("row.*")
+
+
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """Ids that people marked as good and not toxic."""
     return labels.where("quality = 1 and toxic = 0").select("doc_id")
