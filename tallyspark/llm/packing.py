@@ -83,7 +83,7 @@ class Run:
 def _possible_cuts(runs: list[Run], ends: np.ndarray, last: bool) -> tuple[list[int], list[int]]:
     ids = np.concatenate([run.ids for run in runs])
     cost = np.full(len(ids) + 1, -1)
-    cost[:: SEQUENCE_TOKENS // 32] = WORD_CUT
+    cost[:: SEQUENCE_TOKENS // 8] = WORD_CUT
     if last:  # the rest of a task is small enough to weigh every place
         cost[-2 * SEQUENCE_TOKENS :] = WORD_CUT
     cost[1:][ends[ids]] = SENTENCE_CUT

@@ -9,6 +9,8 @@ counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,11 @@ def target_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
-    totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
-    ratio = F.log((F.col("target") + 1) / (F.col("all_target") + BUCKETS)) - F.log((F.col("raw") + 1) / (F.col("all_raw") + BUCKETS))
+    rows = counts.collect()  # one row per bucket
+    all_raw, all_target = sum(row["raw"] for row in rows), sum(row["target"] for row in rows)
     weights = [0.0] * BUCKETS
-    for row in counts.join(F.broadcast(totals)).select("bucket", ratio.alias("ratio")).collect():
-        weights[row["bucket"]] = row["ratio"]
+    for row in rows:
+        weights[row["bucket"]] = math.log((row["target"] + 1) / (all_target + BUCKETS)) - math.log((row["raw"] + 1) / (all_raw + BUCKETS))
     return weights
 
 
