@@ -13,10 +13,13 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], parts:
     within each range; the per-range totals (one row per range) get their
     own running sums, which are broadcast back as offsets. No task holds
     more than one range. ``order_col`` must be unique.
+
+    The ranges are drawn from a sample, so they are stored before use: both
+    sums must see the same ones.
     """
     spark = df.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
     inner = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*", *[F.coalesce(F.sum(c).over(inner), F.lit(0)).alias(f"_local_{c}") for c in value_cols])

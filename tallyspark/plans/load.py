@@ -173,8 +173,13 @@ def audit_rows(report: DataFrame, stats: DataFrame | None, fact_rows_before: int
 
 
 def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, warehouse_root: str,
-                   batches_per_commit: int | None = None) -> DataFrame:
-    """Replay all raw batches not yet published into the fact; return the published fact."""
+                   batches_per_commit: int | None = None, epoch: int | None = None) -> DataFrame:
+    """Replay all raw batches not yet published into the fact; return the published fact.
+
+    A stream names the ``epoch`` of each micro-batch. An epoch that is run
+    again after a restart goes on where it stopped; a new one that brings rows
+    for a published batch raises ValueError, because they would be lost.
+    """
     wh = Warehouse(spark, warehouse_root)
     wh.ensure_audit_log()
     last = wh.last_commit("replay")
@@ -187,7 +192,10 @@ def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, war
         staging_batch = last["tables"].get("staging_batch")
         fact = wh.read(fact_path)
         fact_rows, revenue = last["fact_rows"], last["fact_revenue"]
-        pending = raw.filter(F.col(BATCH) > F.lit(last["last_batch"]))
+        published = F.col(BATCH) <= F.lit(last["last_batch"])
+        if epoch is not None and last["tables"].get("epoch") != str(epoch) and not raw.filter(published).isEmpty():
+            raise ValueError(f"rows arrived for a batch up to {last['last_batch']}, which is already published")
+        pending = raw.filter(~published)
     commit_no = wh.next_commit_no()
     stg = stage_and_write(wh, pending, commit_no)
     size = batches_per_commit or max(len(stg.outcomes), 1)
@@ -213,6 +221,8 @@ def replay_batches(spark: SparkSession, raw: DataFrame, snapshot: DataFrame, war
             fact = wh.read(fact_path)
         wh.append_audit(audit_rows(report_g, stats, rows_before, utc_now()))
         tables = {"fact": fact_path}
+        if epoch is not None:
+            tables["epoch"] = str(epoch)
         if staging_path:
             # The staging table of this commit: the last passed batch's rows.
             tables["staging"], tables["staging_batch"] = staging_path, str(staging_batch)
@@ -276,9 +286,10 @@ def quarantine_failed_batches(spark: SparkSession, raw: DataFrame, warehouse_roo
     latest = latest_rows(raw).checkpoint(eager=True)
     report = gate_report(latest).persist()
     commit_no = wh.next_commit_no()
-    path = wh.write_version("quarantine", failed_batch_rows(raw, report), commit_no, partition_by=[BATCH])
+    failed = failed_batch_rows(raw, report)
+    path = wh.write_version("quarantine", failed, commit_no, partition_by=[BATCH])
     wh.publish("quarantine", {"quarantine": path}, commit_no)
-    return wh.read_partitioned(path, BATCH)
+    return wh.read_partitioned(path, BATCH, failed.schema)
 
 
 def write_rejected_rows(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:
@@ -290,4 +301,4 @@ def write_rejected_rows(spark: SparkSession, raw: DataFrame, warehouse_root: str
         BATCH, KEY, "raw_id", "reason", "raw_text.*")
     path = wh.write_version("rejects", rejected, commit_no, partition_by=[BATCH])
     wh.publish("rejects", {"rejects": path}, commit_no)
-    return wh.read_partitioned(path, BATCH)
+    return wh.read_partitioned(path, BATCH, rejected.schema)

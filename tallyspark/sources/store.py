@@ -127,9 +127,13 @@ class Warehouse:
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def read_partitioned(self, path: str, column: str) -> DataFrame:
-        """A version written with partitionBy(column); the column comes back as bigint."""
-        return self.read(path).withColumn(column, F.col(column).cast(T.LongType()))
+    def read_partitioned(self, path: str, column: str, schema: T.StructType) -> DataFrame:
+        """A version of ``schema`` written with partitionBy(column); ``column`` comes back last, as bigint.
+
+        The schema is given because a version without rows has no file to take it from.
+        """
+        fields = [field for field in schema if field.name != column]
+        return self.spark.read.schema(T.StructType([*fields, T.StructField(column, T.LongType())])).parquet(path)
 
     def current(self, table: str) -> DataFrame | None:
         """The version of ``table`` named by the newest commit that has it.

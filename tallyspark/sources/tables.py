@@ -11,23 +11,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, key: str | None = None) -> DataFrame:
-    """``<tables_dir>/<name>.parquet``; filters and projections reach the scan."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)), key)
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Use every core even when a table is stored as fewer splits than cores.
-
-    A dataset of many files already yields at least as many splits as the
-    cluster has cores and is returned unchanged; a table stored as one or a
-    few row groups would otherwise be typed and checked by that many tasks
-    until the first shuffle, so it is spread first: hashed on ``key`` when
-    given (no sort needed, and a later join or grouping on that key reuses
-    the partitioning), else round-robin.
-    """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key) if key else df.repartition(n)
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``<tables_dir>/<name>.parquet`` as a plain scan, so filters and projections reach it."""
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -17,12 +17,14 @@ def stream_upsert(spark: SparkSession, raw_source: str, raw_schema: T.StructType
     Every micro-batch runs the batch replay on the rows that arrived; the
     replay skips batches up to the last published one, so a micro-batch
     replayed after a restart applies nothing twice, and each batch's fact,
-    staging and audit rows are published atomically by its commit.
+    staging and audit rows are published atomically by its commit. All files of
+    a batch must arrive in one micro-batch: rows for a published batch stop the
+    stream with an error.
     """
     wh = Warehouse(spark, warehouse_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        replay_batches(spark, batch, start_fact, warehouse_root)
+        replay_batches(spark, batch, start_fact, warehouse_root, epoch=epoch)
 
     stream = spark.readStream.schema(raw_schema)
     if max_files_per_trigger:

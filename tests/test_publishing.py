@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.metrics import total_revenue
 from tallyspark.operators.quality import GateError
-from tallyspark.plans.load import replay_batches, upsert_batch
+from tallyspark.operators.ordering import running_totals
+from tallyspark.plans.load import quarantine_failed_batches, replay_batches, upsert_batch, write_rejected_rows
 from tallyspark.schema import KEPT_COLUMNS, UPDATED_COLUMNS, fact_schema
 from tallyspark.sources.store import Warehouse
 
@@ -104,3 +105,24 @@ def test_same_batch_twice_moves_only_load_time(spark, scratch_dir):
 
 def test_revenue_of_empty_fact_is_zero(spark):
     assert total_revenue(_empty_fact(spark)).collect()[0][0] == Decimal("0")
+
+
+def test_nothing_rejected_publishes_no_rows(spark, scratch_dir):
+    raw = raw_df(spark, [raw_row(1, 1, dt.datetime(2024, 1, 2), invoice_id_text="A")])
+    assert write_rejected_rows(spark, raw, scratch_dir).count() == 0
+    assert quarantine_failed_batches(spark, raw, scratch_dir).count() == 0
+
+
+def test_late_rows_of_a_published_batch_stop_the_stream(spark, scratch_dir):
+    first = raw_df(spark, [raw_row(1, 1, dt.datetime(2024, 1, 2), invoice_id_text="A")])
+    late = raw_df(spark, [raw_row(1, 2, dt.datetime(2024, 1, 2), invoice_id_text="B")])
+    replay_batches(spark, first, _empty_fact(spark), scratch_dir, epoch=0)
+    assert replay_batches(spark, first, _empty_fact(spark), scratch_dir, epoch=0).count() == 1
+    with pytest.raises(ValueError, match="already published"):
+        replay_batches(spark, late, _empty_fact(spark), scratch_dir, epoch=1)
+
+
+def test_running_totals_of_many_rows(spark):
+    names = spark.range(24_000).select(F.format_string("%05d", "id").alias("name"), F.lit(1).alias("one"), F.lit("x").alias("other"))
+    ranked = running_totals(names.repartition(7), "name", ["one"])
+    assert ranked.where(F.col("name").cast("long") != F.col("one_before")).count() == 0
