@@ -173,8 +173,8 @@ def test_conversations_can_be_read_back(spark):
 
 def test_language_model_scores_every_token_once(spark):
     for size in (1, 47, 48, 49, 64, 65, 300):
-        _, targets, real = lm_score.windows_of(np.arange(size) % lm_score.CLASSES)
-        assert sorted(targets[real]) == sorted(np.arange(size) % lm_score.CLASSES)
+        before, targets, real = lm_score.windows_of(np.arange(size), size)
+        assert sorted(targets[real]) == list(range(size)) and sorted(before[real]) == [*range(size - 1), size]
     texts = {n: " ".join(["the cat sat on the mat"] * 5) for n in range(40)} | {100: None, 101: prose(1, 30)}
     found = {row["doc_id"]: row for row in lm_score.language_model_scores(table(spark, texts)).collect()}
     assert len(found) == 42 and found[100]["n_tokens"] == 1 and found[1]["n_known"] == 31
