@@ -38,21 +38,21 @@ from tallyspark.sources.store import Warehouse, checkpoint_root, utc_now
 
 # Audit sequence of a successful transform-load run: (step, status, message).
 SUCCESS_STEPS = (
-    ("PIPELINE", "START", "Transform + Load sales"),
-    ("TRANSFORM", "START", "Build staging"),
-    ("TRANSFORM", "SUCCESS", "Staging built"),
-    ("LOAD", "START", "Upsert to DW"),
-    ("LOAD", "SUCCESS", "Upsert done"),
-    ("VALIDATE", "START", "Check duplicates + counts"),
+    ("PIPELINE", "START", "batch taken up"),
+    ("TRANSFORM", "START", "typing raw rows and picking the latest per invoice"),
+    ("TRANSFORM", "SUCCESS", "all gates passed"),
+    ("LOAD", "START", "merging staged rows by invoice_id"),
+    ("LOAD", "SUCCESS", "merged rows written"),
+    ("VALIDATE", "START", "counting staged and fact rows"),
     ("VALIDATE", "SUCCESS", None),
-    ("PIPELINE", "SUCCESS", "ETL finished"),
+    ("PIPELINE", "SUCCESS", "batch published"),
 )
 
 FAIL_MESSAGES = {
     "conversion": "well-shaped value cannot be converted to its column type",
     "length": "value too long for its column",
-    "empty": "staging_cnt=0 (no valid rows after cleaning)",
-    "duplicate": "Duplicate invoice_id detected in the fact",
+    "empty": "no row passed the validity rules",
+    "duplicate": "an invoice_id occurs more than once",
 }
 
 

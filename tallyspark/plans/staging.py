@@ -9,6 +9,7 @@ fails, in this order of checks, when
   well-shaped value that cannot be converted;
 * ``length`` -- a surviving value is longer than its column, beyond
   trailing spaces (values too long only by trailing spaces are cut);
+* ``duplicate`` -- two surviving invoice ids are equal once they are cut;
 * ``empty`` -- no row survives.
 
 The plan scans the raw table once and shuffles it once, on
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.quality import cut_to_limits, length_violations_of, over_limit
 from tallyspark.operators.typed import UNCONVERTIBLE, typed_projection
 from tallyspark.operators.validate import is_valid, reject_reason
-from tallyspark.schema import KEY, NON_KEY_COLUMNS, RAW_TEXT_COLUMNS, TYPED_COLUMNS
+from tallyspark.schema import KEY, LENGTH_LIMITS, NON_KEY_COLUMNS, RAW_TEXT_COLUMNS, TYPED_COLUMNS
 
 BATCH = "batch_no"
 
@@ -75,6 +76,9 @@ def gate_report(latest: DataFrame) -> DataFrame:
     """One row per batch: counts through staging and the failed gate, if any."""
     keyed = _keyed()
     survives = keyed & is_valid()
+    # Only ids that fill their column can become equal by cutting.
+    limit = LENGTH_LIMITS[KEY]
+    fills = survives & (F.length(KEY) >= limit)
     agg = latest.groupBy(BATCH).agg(
         F.sum("rows_seen").cast("bigint").alias("raw_rows"),
         F.coalesce(F.sum(F.when(keyed, F.col("rows_seen"))), F.lit(0)).cast("bigint").alias("keyed_rows"),
@@ -82,10 +86,12 @@ def gate_report(latest: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(keyed, F.col(UNCONVERTIBLE))), F.lit(False)).alias("_conv"),
         F.count_if(survives & over_limit()).alias("_long"),
         F.count_if(survives).alias("_survivors"),
+        (F.count_if(fills) - F.count_distinct(F.when(fills, F.substring(KEY, 1, limit)))).alias("_clashes"),
     )
     failed = (
         F.when(F.col("_conv"), F.lit("conversion"))
         .when(F.col("_long") > 0, F.lit("length"))
+        .when(F.col("_clashes") > 0, F.lit("duplicate"))
         .when(F.col("_survivors") == 0, F.lit("empty"))
     )
     return agg.select(
@@ -209,11 +215,14 @@ latest AS ({LATEST_TYPED_SQL}),
 per_batch AS (
   SELECT batch_no, count(*) AS distinct_keys, bool_or(key_unconvertible) AS conv,
          count(*) FILTER (WHERE {_VALID_SQL} AND ({_LONG_SQL})) AS long_rows,
-         count(*) FILTER (WHERE {_VALID_SQL}) AS survivors
+         count(*) FILTER (WHERE {_VALID_SQL}) AS survivors,
+         count(*) FILTER (WHERE {_VALID_SQL} AND length(invoice_id) >= 50)
+           - count(DISTINCT substr(invoice_id, 1, 50)) FILTER (WHERE {_VALID_SQL} AND length(invoice_id) >= 50) AS clashes
   FROM latest GROUP BY batch_no),
 j AS (
   SELECT r.batch_no, r.raw_rows, r.keyed_rows, coalesce(p.distinct_keys, 0) AS distinct_keys,
          CASE WHEN coalesce(p.conv, false) THEN 'conversion' WHEN coalesce(p.long_rows, 0) > 0 THEN 'length'
+              WHEN coalesce(p.clashes, 0) > 0 THEN 'duplicate'
               WHEN coalesce(p.survivors, 0) = 0 THEN 'empty' END AS failed_check,
          coalesce(p.survivors, 0) AS survivors
   FROM raw_counts r LEFT JOIN per_batch p ON r.batch_no = p.batch_no)

@@ -10,6 +10,7 @@ from tallyspark.operators.metrics import total_revenue
 from tallyspark.operators.quality import GateError
 from tallyspark.operators.ordering import running_totals
 from tallyspark.plans.load import quarantine_failed_batches, replay_batches, upsert_batch, write_rejected_rows
+from tallyspark.plans.staging import batch_gate_report
 from tallyspark.schema import KEPT_COLUMNS, UPDATED_COLUMNS, fact_schema
 from tallyspark.sources.store import Warehouse
 
@@ -126,3 +127,13 @@ def test_running_totals_of_many_rows(spark):
     names = spark.range(24_000).select(F.format_string("%05d", "id").alias("name"), F.lit(1).alias("one"), F.lit("x").alias("other"))
     ranked = running_totals(names.repartition(7), "name", ["one"])
     assert ranked.where(F.col("name").cast("long") != F.col("one_before")).count() == 0
+
+
+def test_ids_that_become_equal_when_cut_fail_their_batch(spark, scratch_dir):
+    long_id = "I" * 50
+    raw = raw_df(spark, [raw_row(1, 1, T1), raw_row(2, 2, T2, invoice_id_text=long_id + " "), raw_row(2, 3, invoice_id_text=long_id + "  "),
+                         raw_row(3, 4, invoice_id_text=long_id + " ")])
+    report = {r.batch_no: r.failed_check for r in batch_gate_report(raw).collect()}
+    assert report == {1: None, 2: "duplicate", 3: None}
+    fact = replay_batches(spark, raw.filter("batch_no < 3"), _empty_fact(spark), scratch_dir)
+    assert [r.invoice_id for r in fact.collect()] == ["INV-1"]
