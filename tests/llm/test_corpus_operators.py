@@ -171,6 +171,17 @@ def test_conversations_can_be_read_back(spark):
     assert [tuple(turn) for turn in out[2]["turns"]] == [("assistant", ""), ("us\ner", "x")]
 
 
+def test_later_windows_score_with_sixteen_earlier_ids():
+    inputs, _, real = lm_score.windows_of(np.arange(300), 300)
+    assert inputs.shape[1] == 64 and real[1:].argmax(axis=1).min() == 16
+    rng = np.random.default_rng(1)
+    shapes = {"token": (lm_score.CLASSES + 1, 16), "place": (64, 16), "query": (16, 16), "key": (16, 16), "value": (16, 16)}
+    weights = {name: rng.normal(size=shape).astype(np.float32) for name, shape in shapes.items()}
+    tokens = inputs % lm_score.CLASSES
+    states = lm_score.scored_states(weights, tokens, real[:, 0])
+    assert np.allclose(states[real], lm_score.attend(weights, tokens)[-1][real], atol=1e-3)
+
+
 def test_language_model_scores_every_token_once(spark):
     for size in (1, 47, 48, 49, 64, 65, 300):
         before, targets, real = lm_score.windows_of(np.arange(size), size)
