@@ -182,6 +182,18 @@ def test_later_windows_score_with_sixteen_earlier_ids():
     assert np.allclose(states[real], lm_score.attend(weights, tokens)[-1][real], atol=1e-3)
 
 
+def test_successors_are_counted_across_words_in_every_text(spark):
+    ids = [[5, 6, 1], [6, 5, 6, 1], [1]]
+    rows = [(bytearray(np.array(text, np.uint32).tobytes()),) for text in ids]
+    counts = {row["pair"]: row["uses"] for row in lm_score.pair_counts(spark.createDataFrame(rows, "ids binary").repartition(2), 10).collect()}
+    assert counts == {105: 1, 106: 1, 101: 1, 56: 2, 61: 2, 65: 1}
+    # Two held-out texts of the same words: in the order of all other texts, and in one never seen.
+    usual, other = [n for n in range(1000, 1100) if zlib.crc32(str(n).encode()) % lm_score.HELD_OUT_OF == 0][:2]
+    texts = dict.fromkeys([*range(60), usual], "red fox sees blue bird " * 8) | {other: "fox red blue sees bird " * 8}
+    found = {row["doc_id"]: row for row in lm_score.language_model_scores(table(spark, texts)).collect()}
+    assert abs(found[usual]["base_score"] - found[other]["base_score"]) < 1e-6 and found[usual]["score"] > found[other]["score"] + 20
+
+
 def test_language_model_scores_every_token_once(spark):
     for size in (1, 47, 48, 49, 64, 65, 300):
         before, targets, real = lm_score.windows_of(np.arange(size), size)
