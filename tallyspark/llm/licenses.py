@@ -1,11 +1,13 @@
 """Find licence notices in documents.
 
 Fixed phrases are found word by word. Whole notices are found by an exact
-set-similarity join of text lines with notice templates: the tokens of a
-template are ordered from rare to common over the corpus; a line can only hold
-the required share of them if it has one of the rarest few (prefix filter), is
-long enough (length filter), and what it has matched so far plus what remains
-is enough (positional filter). Survivors are compared in full.
+set-similarity join of text blocks with notice templates. Blocks are single
+lines, and the words around each rare template token wherever the lines break,
+as notices in source files are usually wrapped. The tokens of a template are
+ordered from rare to common over the corpus; a block can only hold the required
+share of them if it has one of the rarest few (prefix filter), is long enough
+(length filter), and what it has matched so far plus what remains is enough
+(positional filter). Survivors are compared in full.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a block must hold.
 MIN_CONTAINMENT = 0.9
+#: Words that a wrapped notice may take up, in lengths of its template: comment marks such as ``rem`` stand between.
+WRAPPED_LENGTH = 1.25
 
 #: Phrases that name a licence by themselves, and their labels.
 PHRASES = {
@@ -60,18 +64,30 @@ def token_ranks(docs: DataFrame) -> dict[str, int]:
     return {token: rank for rank, token in enumerate(sorted(tokens, key=lambda t: (counts.get(t, 0), t)))}
 
 
-def _containment(lines: Column, ranked: list[str]) -> Column:
-    """Largest share of the template's tokens that a line holds, or 0 below the threshold."""
+def _wrapped_width(notice: str) -> int:
+    return math.ceil(WRAPPED_LENGTH * len(notice.split()))
+
+
+def _containment(blocks: Column, ranked: list[str], width: int | None = None) -> Column:
+    """Largest share of the template's tokens that a block holds, or 0 below the threshold.
+
+    With ``width``, they must stand within so many neighbouring words of it.
+    """
     need = math.ceil(MIN_CONTAINMENT * len(ranked))
     prefix = ranked[: len(ranked) - need + 1]
     half = ranked[: max(len(prefix), len(ranked) // 2)]
     candidates = F.filter(
-        lines,
-        lambda line: (F.size(line) >= need)
-        & F.arrays_overlap(line, _strings(prefix))
-        & (F.size(F.array_intersect(line, _strings(half))) + (len(ranked) - len(half)) >= need),
+        blocks,
+        lambda block: (F.size(block) >= need)
+        & F.arrays_overlap(block, _strings(prefix))
+        & (F.size(F.array_intersect(block, _strings(half))) + (len(ranked) - len(half)) >= need),
     )
-    shares = F.transform(candidates, lambda line: F.size(F.array_intersect(line, _strings(ranked))) / len(ranked))
+    share = lambda block: F.size(F.array_intersect(block, _strings(ranked))) / len(ranked)
+    if width is None:
+        shares = F.transform(candidates, share)
+    else:
+        starts = lambda block: F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(block) - width + 1))
+        shares = F.transform(candidates, lambda block: F.array_max(F.transform(starts(block), lambda at: share(F.slice(block, at, width)))))
     best = F.coalesce(F.array_max(shares), F.lit(0.0))
     return F.when(best >= need / len(ranked), best).otherwise(0.0)
 
@@ -97,8 +113,12 @@ def license_scan(docs: DataFrame) -> DataFrame:
     # One pattern drops almost every line before it is cut into words.
     pattern = "|".join(rarest)
     candidates = F.transform(F.filter(lines, lambda line: line.rlike(pattern)), lambda line: F.array_distinct(F.array_remove(F.split(line, SEPARATORS), "")))
+    reach = max(_wrapped_width(notice) for _, notice in TEMPLATES) - 1
+    places = F.array_compact(F.transform("words", lambda word, at: F.when(word.isin(rarest), at + 1)))
+    around = lambda at: F.slice("words", F.greatest(F.lit(1), at - reach), F.least(at - 1, F.lit(reach)) + 1 + reach)
+    blocks = F.when(F.arrays_overlap("words", _strings(rarest)), F.transform(places, around)).otherwise(F.array().cast("array<array<string>>"))
     out = docs.select("doc_id", words(F.col("text")).alias("words"), candidates.alias("lines"))
-    out = out.select("doc_id", "lines", F.size("words").cast("long").alias("n_words"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("flat"))
+    out = out.select("doc_id", "lines", blocks.alias("blocks"), F.size("words").cast("long").alias("n_words"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("flat"))
 
     spaces = lambda part: (F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))).cast("long")
     counts, firsts, lasts, base = [], [], [], []
@@ -108,8 +128,11 @@ def license_scan(docs: DataFrame) -> DataFrame:
         firsts.append(F.when(here, spaces(F.substring_index("flat", f" {phrase} ", 1))))
         lasts.append(F.when(here, F.col("n_words") - spaces(F.substring_index("flat", f" {phrase} ", -1)) - len(phrase.split())))
         base.append(F.when(here, F.lit(label)))
-    notices = [(label, _containment(F.col("lines"), sorted(set(notice.split()), key=ranks.get))) for label, notice in TEMPLATES]
-    some = F.size("lines") > 0
+    notices = []
+    for label, notice in TEMPLATES:
+        ranked = sorted(set(notice.split()), key=ranks.get)
+        notices.append((label, F.greatest(_containment(F.col("lines"), ranked), _containment(F.col("blocks"), ranked, _wrapped_width(notice)))))
+    some = (F.size("lines") > 0) | (F.size("blocks") > 0)
     out = out.withColumn("shares", F.when(some, F.array(*[share for _, share in notices])))
     labels = F.transform("shares", lambda share, at: F.when(share > 0, F.get(_strings([label for label, _ in notices]), at)))
     joined = lambda values: F.array_join(F.array_sort(F.array_distinct(F.array_compact(values))), ",")

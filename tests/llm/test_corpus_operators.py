@@ -93,6 +93,15 @@ def test_licence_phrases_and_notices(spark):
     assert (found[3]["labels"], found[4]["n_words"], found[4]["first_word"]) == ("", 0, None)
 
 
+def test_wrapped_licence_notices(spark):
+    mit = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this software\n#\n# and associated documentation files"
+    bsd = "rem Redistribution and use in source and binary forms, with\nrem or without modification, are permitted\nrem provided that the following conditions\nrem are met:"
+    apart = "Released " + prose(31, 20) + "\nunder the " + prose(32, 20) + "\nMIT license"
+    texts = {1: f"{prose(30, 50)}\n{mit}\n{prose(33, 50)}", 2: bsd, 3: apart, 4: "released\nunder\n\nthe\nMIT\nlicense"}
+    found = {row["doc_id"]: row["labels"] for row in licenses.license_scan(table(spark, texts)).collect()}
+    assert found == {1: "mit", 2: "bsd", 3: "", 4: "mit"}
+
+
 def test_repeated_mentions_are_found_without_the_pattern():
     # Invented numbers and addresses.
     text = "Call +1 (274) 555-3436 or mail a@b.example_x@c.example. Again: 555-3436. Order 2390409500648961, host 10.0.0.1 and 300.1.1.1"
