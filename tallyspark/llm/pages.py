@@ -29,6 +29,13 @@ DROPPED_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar "
     "navigation newsletter notice popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Inside an article, only a class or id made up of these and of words for a container marks what does not belong to it.
+DROPPED_IN_ARTICLE = frozenset(
+    "ad ads advert advertisement breadcrumb breadcrumbs comment comments disqus nav navbar navigation replies sponsor sponsored".split()
+)
+CONTAINERS = frozenset("area bar block box container inner items links list section slot thread unit wrap wrapper".split())
+#: Elements that may stand in a head; any other closes it, as its end tag is optional.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noscript script style template title".split())
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
@@ -38,6 +45,12 @@ class Line:
     in_article: bool
 
 
+def marks_other_content(name: str) -> bool:
+    """Whether a single class or id as a whole stands for an advert, comments or navigation."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & DROPPED_IN_ARTICLE) and words <= DROPPED_IN_ARTICLE | CONTAINERS
+
+
 class PageLines(HTMLParser):
     """Collects one line per block element, without dropped elements."""
 
@@ -54,6 +67,8 @@ class PageLines(HTMLParser):
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self._open[-1][0] == "head" and tag not in HEAD_CONTENT):
+            self.handle_endtag("head")
         if tag in PARAGRAPH_ENDS and self._open[-1][0] == "p":
             self.handle_endtag("p")
         if tag == "br":
@@ -64,9 +79,10 @@ class PageLines(HTMLParser):
             return
         _, dropped, in_article = self._open[-1]
         known = dict(attrs)
-        names = set(re.split(r"[^a-z]+", f"{known.get('class') or ''} {known.get('id') or ''}".lower()))
+        names = f"{known.get('class') or ''} {known.get('id') or ''}".lower()
         role = (known.get("role") or "").lower()
-        marked = tag not in ("html", "body", "article", "main") and bool(names & DROPPED_NAMES)
+        named = any(map(marks_other_content, names.split())) if in_article else bool(DROPPED_NAMES.intersection(re.split(r"[^a-z]+", names)))
+        marked = tag not in ("html", "body", "article", "main") and named
         dropped |= tag in DROPPED or role in DROPPED_ROLES or marked or "hidden" in known or (tag == "header" and not in_article)
         in_article |= not dropped and (tag in ("article", "main") or role in ("article", "main") or known.get("itemprop") == "articleBody")
         self._open.append((tag, dropped, in_article))
@@ -79,6 +95,8 @@ class PageLines(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and not data.isspace():
+            self.handle_endtag("head")
         if not self._open[-1][1]:
             self._text.append(data)
 

@@ -161,6 +161,17 @@ def test_page_text_from_article_or_page_difference(spark):
     assert pages.main_text(lines["First"], lines["Second"]) == "First"
 
 
+def test_article_text_stays_without_head_end_and_under_telling_names():
+    # Invented pages.
+    texts = lambda html: [line.text for line in pages.page_lines(html)]
+    assert texts("<html><head><title>T</title><meta charset=utf-8><body><article><p>One</article>") == ["One"]
+    assert texts("<head><title>T</title><p>One</p><p>Two</p>") == ["One", "Two"] and texts("<head><title>T</title> One") == ["One"]
+    kept = '<section id="related-work"><p>A</p></section><p class="notice">B</p><div id="social-share-of-costs">C</div><p id="ad-hoc">D</p>'
+    dropped = '<div class="comments">x</div><div id="ad-slot-3">x</div><div class="wide comment-list">x</div><ul class="nav"><li>x</ul>'
+    assert texts(f"<article>{kept}{dropped}</article>") == ["A", "B", "C", "D"]
+    assert texts('<div class="related-posts">x</div><p>A</p>') == ["A"]
+
+
 def test_line_quality_tells_held_out_junk(spark):
     texts = {n: prose(n, 60) if n % 3 else "### $$$ " * 30 for n in range(300)} | {1000: None}
     labels = spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(300)], "doc_id long, quality int")
