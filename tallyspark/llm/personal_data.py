@@ -31,6 +31,12 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 EDGE_MARKS = ".,;:!?()[]{}<>\"'"
+#: A token of digit groups, and what may stand between two such tokens of one number.
+DIGIT_GROUPS = re.compile(r"\+?[0-9().-]+")
+JOINT = re.compile(r"[ ()-]{1,4}")
+#: Digits that two mentions of a number must share, and the most that one number has.
+SHARED_DIGITS = 7
+MOST_DIGITS = 19
 
 #: Documents (by hash order of their ids) that the potentials are learned from.
 SAMPLE_DOCUMENTS = 2000
@@ -80,7 +86,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Graph:
-    """Candidate tokens of a document: those with an @ or at least four digits."""
+    """Candidates of a document: tokens with an @, and numbers of at least four digits, also where written in groups."""
 
     spans: list[tuple[int, int]]
     labels: np.ndarray  # from the patterns; 0 where they found nothing
@@ -102,32 +108,61 @@ N_FEATURES = len(token_features("0"))
 
 def mention_key(token: str) -> str:
     """What two mentions of the same value have in common."""
-    return token.lower() if "@" in token else digits_of(token)[-7:]
+    return token.lower() if "@" in token else digits_of(token)[-SHARED_DIGITS:]
 
 
 def graph_of(text: str, found: list[Span]) -> Graph:
+    """Join the groups of each number and link what is near or repeated.
+
+    A number ends where it repeats an earlier one, or after a token that is
+    long enough by itself. Longer rows of digits are lists, not one number.
+    """
     spans, labels, features, chain, skip = [], [], [], [], []
     mentions: dict[str, int] = {}
-    following = iter(found)
-    span = next(following, None)
-    for match in CANDIDATE.finditer(text):
-        token = match[0].strip(EDGE_MARKS)
+
+    def add(start: int, end: int, span: Span | None) -> None:
+        token = text[start:end]
         if "@" not in token and len(digits_of(token)) < 4:
-            continue
-        start = match.start() + match[0].index(token)
-        while span and span[2] <= start:
-            span = next(following, None)
+            return
         number = len(spans)
         if spans and start - spans[-1][1] <= 2:
             chain.append((number - 1, number))
         key = mention_key(token)
-        if len(key) >= 7:
+        if len(key) >= SHARED_DIGITS:
             if key in mentions:
                 skip.append((mentions[key], number))
             mentions[key] = number
-        spans.append((start, start + len(token)))
-        labels.append(span[1] + 1 if span and span[0] < start + len(token) else 0)
+        spans.append((start, end))
+        labels.append(span[1] + 1 if span else 0)
         features.append(token_features(token))
+
+    def close() -> None:
+        if len(groups) > 1 and len(digits_of(text[groups[0][0] : groups[-1][1]])) <= MOST_DIGITS:
+            add(groups[0][0], groups[-1][1], last)
+        else:
+            for start, end in groups:
+                add(start, end, last)
+        groups.clear()
+
+    groups: list[tuple[int, int]] = []
+    last = None  # the pattern's span that holds the open groups
+    following = iter(found)
+    span = next(following, None)
+    for match in CANDIDATE.finditer(text):
+        token = match[0].strip(EDGE_MARKS)
+        start = match.start() + match[0].index(token)
+        end = start + len(token)
+        while span and span[2] <= start:
+            span = next(following, None)
+        own = span if span and span[0] < end else None
+        plain = DIGIT_GROUPS.fullmatch(token)
+        if groups and not (plain and token[0] != "+" and own == last and JOINT.fullmatch(text, groups[-1][1], start)):
+            close()
+        last = own
+        groups.append((start, end))
+        if not plain or (not own and (len(digits_of(token)) >= SHARED_DIGITS or mention_key(text[groups[0][0] : end]) in mentions)):
+            close()
+    close()
     pairs = lambda edges: np.array(edges, np.int64).reshape(-1, 2)
     return Graph(spans, np.array(labels, np.int64), np.array(features, float).reshape(len(spans), N_FEATURES), pairs(chain), pairs(skip))
 

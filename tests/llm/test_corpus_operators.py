@@ -112,6 +112,16 @@ def test_repeated_mentions_are_found_without_the_pattern():
     assert "555" not in personal_data.masked(text, spans)
 
 
+def test_numbers_written_in_groups_are_linked():
+    # Invented numbers.
+    potentials = personal_data.learned_potentials(["Card 4111111111111111, id 1234567890123456, phone +1 (132) 555-1352", "Year 2024, mail a@b.example"] * 20)
+    for later in ("274 555 3436", "(274) 555-3436", "274 - 555 - 3436", "555 3436", "5553436", "274.555.3436"):
+        text = f"Call +1 274 555 3436. In 2024 10 of 12 did. Again: {later} 12 times, 2019 2020 2021 2022 2023 2024"
+        found, spans = personal_data.all_spans(text, potentials)
+        assert [text[start:end] for start, _, end in found] == ["+1 274 555 3436"]
+        assert [text[start:end] for start, _, end in spans[1:]] == [later.strip("(")]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = table(spark, odd_rows())
     assert {row["base_sha256"] for row in personal_data.personal_data(docs).collect()} == {hashlib.sha256(b"").hexdigest()}
