@@ -63,7 +63,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item
     counts as found where a window of its length reaches similarity 0.8.
     Items of fewer than five words and null texts match nothing; repeated rows
-    change nothing.
+    change nothing. Rows without a doc_id are searched too and share the null id.
     """
     items = benchmark.where("text is not null").select("item_id", words(F.col("text")).alias("words")).distinct()
     items = items.withColumn("n_words", F.size("words")).withColumn("shingles", shingles(F.col("words"))).where("size(shingles) > 0")
@@ -71,7 +71,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if index.count() <= BROADCAST_SHINGLES:
         index = F.broadcast(index)
 
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
+    # Within a struct, null ids are equal to each other in joins.
+    texts = docs.where("text is not null").select(F.struct("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
     starts = (
         texts.select("doc_id", "text_key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"))).alias("at", "shingle"))
         .join(index, "shingle")
@@ -101,6 +102,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("window_key", "n_words", "item_id")
         .agg(F.max("similarity").alias("similarity"))
     )
-    return windows.select("doc_id", "window_key", "n_words").join(found, ["window_key", "n_words"]).groupBy("doc_id", "item_id").agg(
+    return windows.select("doc_id.doc_id", "window_key", "n_words").join(found, ["window_key", "n_words"]).groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity")
     )

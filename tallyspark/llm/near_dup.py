@@ -18,11 +18,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.tables import written
+from tallyspark.llm.tables import with_row_key, written
 
 BANDS = 48
 BAND_ROWS = 5
@@ -251,13 +251,12 @@ def near_duplicates(
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` without near-duplicates: the row of the least doc_id of each group stays.
 
-    Of rows that repeat a doc_id the one with the least text stays. Rows
-    without a doc_id all stay.
+    Rows are compared by their texts alone, so rows without a doc_id or with a
+    repeated one are treated like any others; a row without one stays only
+    where its whole group has none. Texts without a word all stay.
     """
-    kept = near_duplicates(docs, shingle_words, threshold).where("kept and doc_id is not null").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
-    place = "_place"
-    while place in docs.columns:
-        place += "_"
-    chosen = docs.join(kept, "doc_id", "left_semi").withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)
-    return chosen.unionByName(docs.where("doc_id is null"))
+    keyed, key = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, threshold).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    first = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{key}")
+    return keyed.join(first, key, "left_semi").select(*docs.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def shared_folder(df: DataFrame) -> str:
@@ -25,3 +26,14 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` written with a distinct number for every row, and the name of that column.
+
+    It tells rows apart whose own id is missing or repeated.
+    """
+    key = "_key"
+    while key in df.columns:
+        key += "_"
+    return written(df.withColumn(key, F.monotonically_increasing_id())), key

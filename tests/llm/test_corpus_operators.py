@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyspark.llm import chat, decontaminate, licenses, line_quality, lm_score, near_dup, packing, pages, personal_data, quality_rules
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.subwords import SubwordIds, vocabulary_path
@@ -72,6 +73,19 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert set(found) == {(1, 7), (3, 7)} and found[1, 7] == 1.0 and 0.8 <= found[3, 7] < 1
 
 
+def test_rows_without_an_id_are_filtered_like_others(spark, scratch_dir):
+    item, copied = prose(40, 40), prose(41, 60)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = table(spark, [(None, f"{prose(42, 30)} {item}"), (None, prose(43, 50)), (1, item), (2, prose(44, 50))])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns and {row["text"] for row in kept.collect()} == {prose(43, 50), prose(44, 50)}
+    found = decontaminate.contaminated(docs, spark.read.parquet(f"{scratch_dir}/benchmark.parquet")).collect()
+    assert sorted(str(row["doc_id"]) for row in found) == ["1", "None"]
+    docs = table(spark, [*[(None, copied)] * 5, *[(None, prose(45, 60))] * 3, (9, copied), (4, copied)])
+    assert {(row["doc_id"], row["text"]) for row in near_dup.one_of_each_group(docs).collect()} == {(4, copied), (None, prose(45, 60))}
+    assert near_dup.one_of_each_group(docs).count() == 2
+
+
 def test_quality_rules_count_repeats_and_keep_clean_text(spark):
     repeated = prose(12, 30)
     texts = {1: prose(13, 100), 2: f"{repeated}\n{repeated}\n{prose(14, 200)}", 3: "few words", 4: None, 5: "### $$$ " * 40}
