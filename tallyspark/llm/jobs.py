@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, licenses, line_quality, lm_score, near_dup, packing, pages, personal_data, quality_rules
+from tallyspark.llm import decontaminate, licenses, line_quality, lm_score, near_dup, packing, pages, personal_data, quality_rules, vector_codes, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,13 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under the attention model."""
     return lm_score.language_model_scores(_table(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all embedding vectors."""
+    return vector_codes.vector_codes(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
