@@ -402,3 +402,12 @@ def feed_duplicate_files(spark: SparkSession, d: str) -> DataFrame:
     """Accepted exports whose records exactly repeat another export's."""
     from tallyspark.plans.feed import feed_duplicate_files as duplicates
     return duplicates(_lines(spark, d))
+
+
+def raw_archive_restore(spark: SparkSession, d: str) -> DataFrame:
+    """Archive every raw batch as CSV exports and read its rows back from the files."""
+    from tallyspark.sources.csv_files import archive_raw_rows, restore_raw_rows
+    from tallyspark.sources.store import fresh_warehouse_root
+    path = fresh_warehouse_root(spark, "raw_archive") + "/exports"
+    archive_raw_rows(_raw(spark, d), path)
+    return restore_raw_rows(spark, path)
