@@ -411,3 +411,54 @@ def raw_archive_restore(spark: SparkSession, d: str) -> DataFrame:
     path = fresh_warehouse_root(spark, "raw_archive") + "/exports"
     archive_raw_rows(_raw(spark, d), path)
     return restore_raw_rows(spark, path)
+
+
+def fact_bucket_layout(spark: SparkSession, d: str) -> DataFrame:
+    """Store the fact in 64 buckets by invoice id, merge the staged batch, and show each row's bucket."""
+    from tallyspark.plans.load import stored_buckets, upsert_batch
+    from tallyspark.schema import KEY, NON_KEY_COLUMNS
+    from tallyspark.sources.store import Warehouse, fresh_warehouse_root
+    root = fresh_warehouse_root(spark, "fact_bucket_layout")
+    upsert_batch(spark, _staged(spark, d), _fact(spark, d), root, buckets=64)
+    return stored_buckets(Warehouse(spark, root)).select(KEY, "bucket", *NON_KEY_COLUMNS, "loaded_at")
+
+
+def raw_row_fate(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw row's end after the replay, and the row that replaced it."""
+    from tallyspark.plans.tracing import raw_row_fate as fate
+    return fate(_raw(spark, d))
+
+
+def revenue_restatements(spark: SparkSession, d: str) -> DataFrame:
+    """Per published batch and sales month: new, restated and resulting revenue."""
+    from tallyspark.plans.tracing import revenue_restatements as restatements
+    return restatements(_raw(spark, d), _fact(spark, d))
+
+
+# --- corrections -------------------------------------------------------------------------
+
+def resubmit_failed_batches(spark: SparkSession, d: str) -> DataFrame:
+    """Replay all batches, then load the failed ones again without the rows that broke them."""
+    from tallyspark.plans.corrections import resubmit_failed_batches as resubmit
+    from tallyspark.plans.load import replay_batches
+    from tallyspark.sources.store import fresh_warehouse_root
+    root = fresh_warehouse_root(spark, "resubmit_failed_batches")
+    replay_batches(spark, _raw(spark, d), _fact(spark, d), root)
+    return resubmit(spark, _raw(spark, d), root)
+
+
+def withdraw_published_batches(spark: SparkSession, d: str, batches: tuple[int, ...] = (30, 90, 150)) -> DataFrame:
+    """Replay all batches, then take ``batches`` back out of the fact."""
+    from tallyspark.plans.corrections import withdraw_batches
+    from tallyspark.plans.load import replay_batches
+    from tallyspark.sources.store import fresh_warehouse_root
+    root = fresh_warehouse_root(spark, "withdraw_published_batches")
+    replay_batches(spark, _raw(spark, d), _fact(spark, d), root, keep_start=True)
+    return withdraw_batches(spark, root, list(batches))
+
+
+def rebuild_with_repaired_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Replay all batches with repaired invoice ids."""
+    from tallyspark.plans.corrections import rebuild_with_repaired_ids as rebuild
+    from tallyspark.sources.store import fresh_warehouse_root
+    return rebuild(spark, _raw(spark, d), _fact(spark, d), fresh_warehouse_root(spark, "rebuild_with_repaired_ids"))

@@ -32,12 +32,14 @@ def net_changes(staged: DataFrame) -> DataFrame:
 
     Columns: invoice_id, the 16 typed columns (kept ones from the first
     batch, updated ones from the last), loaded_at (landed_at of the last
-    batch), first_batch, last_batch, last_raw_id and writes.
+    batch), first_batch, last_batch, last_raw_id and writes. Batches count in
+    the order of their numbers or, where ``staged`` has a run_no, of their runs.
     """
-    # batch_no leads both structs and is unique per key, so min and max pick
-    # the first and the last batch's row.
-    first = F.struct(F.col(BATCH).alias("first_batch"), *KEPT_COLUMNS)
-    last = F.struct(F.col(BATCH).alias("last_batch"), *UPDATED_COLUMNS,
+    # run_no and batch_no lead both structs and are unique per key, so min and
+    # max pick the first and the last batch's row.
+    runs = ["run_no"] if "run_no" in staged.columns else []
+    first = F.struct(*[F.col(c).alias("first_run") for c in runs], F.col(BATCH).alias("first_batch"), *KEPT_COLUMNS)
+    last = F.struct(*[F.col(c).alias("last_run") for c in runs], F.col(BATCH).alias("last_batch"), *UPDATED_COLUMNS,
                     F.col("landed_at").alias(LOADED_AT), F.col("raw_id").alias("last_raw_id"))
     g = staged.groupBy(KEY).agg(
         F.min(first).alias("_first"),

@@ -4,20 +4,28 @@ Layout under a warehouse root folder::
 
     <table>/v<commit>-<tag>/   one immutable version of a table (Parquet)
     _commits/                  one row per published commit (append-only)
-    audit_log/                 audit rows of every job run (append-only)
-
-A job writes new table versions first and publishes them by appending one
-commit row that names all of them. Readers take, per table, the version
-named by the newest commit; a version that no commit names (a failed or
-interrupted run) is never read. Versions are never overwritten or removed.
-This assumes one writer per warehouse at a time.
+    audit_log/entry=<tag>/     audit rows of one commit (append-only)
+
+A job writes new table versions and its audit rows first and publishes them
+by appending one commit row that names all of them. Readers take, per table,
+the version named by the newest commit, and all audit rows that a commit
+names; what no commit names (a failed or interrupted run) is never read, so a
+rerun repeats nothing. Versions are never overwritten or removed. This assumes
+one writer per warehouse at a time.
+
+A table may be stored in buckets by one column. The commit then names the
+column and the number of buckets beside the version, so that readers join and
+look up by that column without moving or scanning the other rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +50,10 @@ def utc_now() -> dt.datetime:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    When the session names none, a folder under the session's SQL warehouse
-    directory (where managed tables live, shared on a cluster) is used and
-    set as the checkpoint folder, so ``checkpoint()`` works too.
-    """
+    """The shared folder the cluster names in ``spark.checkpoint.dir``; raises where none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_tallyspark_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root
 
 
@@ -104,8 +106,10 @@ class Warehouse:
 
     def publish(self, kind: str, tables: dict[str, str], commit_no: int,
                 last_batch: int | None = None, fact_rows: int | None = None,
-                fact_revenue=None) -> None:
-        """Append the commit row that makes ``tables`` the current versions."""
+                fact_revenue=None, audit: DataFrame | None = None) -> None:
+        """Write the ``audit`` rows, then append the commit row that makes them and ``tables`` current."""
+        if audit is not None:
+            tables = {**tables, "audit_entry": self._write_audit(audit, commit_no)}
         row = (commit_no, kind, tables, last_batch, fact_rows, fact_revenue, utc_now())
         (self.spark.createDataFrame([row], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path("_commits")))
@@ -135,35 +139,91 @@ class Warehouse:
         fields = [field for field in schema if field.name != column]
         return self.spark.read.schema(T.StructType([*fields, T.StructField(column, T.LongType())])).parquet(path)
 
+    def commit_of(self, table: str) -> dict | None:
+        """The newest commit that names a version of ``table``."""
+        c = self.commits()
+        rows = [] if c is None else (c.filter(F.col("tables").getItem(table).isNotNull())
+                                     .orderBy(F.col("commit_no").desc()).limit(1).collect())
+        return rows[0].asDict() if rows else None
+
     def current(self, table: str) -> DataFrame | None:
         """The version of ``table`` named by the newest commit that has it.
 
         A commit may name a batch with the version (``<table>_batch``): the
         table is then that batch's rows of a table sorted by batch_no.
         """
-        c = self.commits()
-        if c is None:
+        commit = self.commit_of(table)
+        if commit is None:
             return None
-        rows = (c.filter(F.col("tables").getItem(table).isNotNull())
-                .orderBy(F.col("commit_no").desc()).limit(1).collect())
-        if not rows:
-            return None
-        tables = rows[0]["tables"]
+        tables = commit["tables"]
+        if f"{table}_buckets" in tables:
+            return self.read_bucketed(tables[table], tables[f"{table}_bucket_column"], int(tables[f"{table}_buckets"]))
         df = self.read(tables[table])
         batch = tables.get(f"{table}_batch")
         if batch is not None:
             df = df.filter(F.col("batch_no") == F.lit(int(batch))).drop("batch_no")
         return df
 
+    # --- buckets -------------------------------------------------------------
+
+    def write_bucketed(self, table: str, df: DataFrame, commit_no: int, column: str, buckets: int) -> dict[str, str]:
+        """Write a version in ``buckets`` by ``column``; return its entries for the commit.
+
+        A row's bucket follows from its value and the number of buckets alone.
+        Rows that are already dealt out that way, as after a join with a
+        bucketed table, are written where they are.
+        """
+        path = self.new_version_path(table, commit_no)
+        (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, column).sortBy(column)
+         .option("path", path).saveAsTable(_catalog_name(path)))
+        return {table: path, f"{table}_bucket_column": column, f"{table}_buckets": str(buckets)}
+
+    def read_bucketed(self, path: str, column: str, buckets: int) -> DataFrame:
+        """A bucketed version as a table whose buckets Spark knows; the session's catalog gets an entry for it."""
+        name = _catalog_name(path)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read(path).schema)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
+                           f"SORTED BY (`{column}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
     # --- audit log -----------------------------------------------------------
 
     def ensure_audit_log(self) -> None:
         """Create the audit log table if absent, keeping existing rows."""
         if _read_or_none(self.spark, self.path("audit_log"), audit_schema()) is None:
-            self.spark.createDataFrame([], audit_schema()).write.mode("append").parquet(self.path("audit_log"))
+            self.spark.createDataFrame([], audit_schema()).write.mode("append").parquet(self.path("audit_log", "entry=none"))
 
-    def append_audit(self, rows: DataFrame) -> None:
-        rows.select(*audit_schema().fieldNames()).coalesce(1).write.mode("append").parquet(self.path("audit_log"))
+    def _write_audit(self, rows: DataFrame, commit_no: int) -> str:
+        entry = f"c{commit_no:08d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*audit_schema().fieldNames()).write.mode("errorifexists").parquet(self.path("audit_log", f"entry={entry}"))
+        return entry
 
     def audit_log(self) -> DataFrame:
-        return self.spark.read.schema(audit_schema()).parquet(self.path("audit_log"))
+        """Audit rows of all published commits."""
+        schema = T.StructType([*audit_schema(), T.StructField("entry", T.StringType())])
+        rows = _read_or_none(self.spark, self.path("audit_log"), schema)
+        commits = self.commits()
+        if rows is None or commits is None:
+            return self.spark.createDataFrame([], audit_schema())
+        named = commits.select(F.col("tables").getItem("audit_entry").alias("entry"))
+        return rows.join(named, "entry", "left_semi").drop("entry")
+
+    @contextmanager
+    def logged_run(self, step: str) -> Iterator[None]:
+        """Leave exactly one FAIL row for ``step``, naming the error, if the enclosed run raises.
+
+        Nothing else of the run since its last commit becomes visible.
+        """
+        self.ensure_audit_log()
+        try:
+            yield
+        except Exception as error:
+            cause = str(error).strip().split("\n")[0] or type(error).__name__
+            row = (None, 1, f"RUN_{random.getrandbits(32):08x}", step, "FAIL", None, None, cause, utc_now())
+            self.publish("failure", {}, self.next_commit_no(), audit=self.spark.createDataFrame([row], audit_schema()))
+            raise
+
+
+def _catalog_name(path: str) -> str:
+    return f"version_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"

@@ -89,7 +89,9 @@ def test_upsert_refuses_repeated_or_null_keys(spark, scratch_dir):
         upsert_batch(spark, one.unionByName(one), fact, scratch_dir)
     with pytest.raises(GateError):
         upsert_batch(spark, one.withColumn("invoice_id", F.lit(None).cast("string")), fact, scratch_dir)
-    assert Warehouse(spark, scratch_dir).commits() is None
+    wh = Warehouse(spark, scratch_dir)
+    assert wh.current("fact") is None
+    assert [r.message.split(":")[0] for r in wh.audit_log().orderBy("log_time").collect()] == ["duplicate", "missing"]
     merged = upsert_batch(spark, one, fact, scratch_dir, run_time=T1)
     assert _fact(merged)["K"]["loaded_at"] == T1
 
