@@ -5,9 +5,9 @@ and every bin keeps its least value. Empty bins borrow from a full bin that a
 fixed random probe order names (optimal densification). Runs of bins form
 bands; documents that agree on a band share a bucket. Each bucket links its
 members to one hub, so candidates grow with the members and not with their
-pairs; links are confirmed on the full sets. Members that no hub has linked are
-then compared with the rest of their bucket, unless what both share with the hub
-rules a link out.
+pairs; links are confirmed on the full sets. Members that a hub has not linked
+are then held against the others of the same hub. What both share with it rules
+out nearly every pair, so few more are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from tallyspark.llm.tables import with_row_key, written
 BANDS = 48
 BAND_ROWS = 5
 BINS = BANDS * BAND_ROWS
+#: Size of the map that marks the shingles which a member does not share with its hub.
+MARKS = 2048
 #: Word hashes that a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -114,7 +116,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -
     Returns a, b, linked (similar enough), and where in the set of ``a`` the
     set of ``b`` agrees: ``agrees`` has one bit per shingle of ``a``, ``other``
     counts the shingles that only ``b`` has and ``other_bits`` marks them in a
-    256-bit map.
+    map of ``MARKS`` bits.
     """
     per_cent = round(threshold * 100)
 
@@ -129,8 +131,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -
                 right = shingle_set(row.text_b, size, hashes)
                 agrees = np.zeros(-len(left) % 64 + len(left), bool)
                 agrees[: len(left)] = np.isin(left, right, assume_unique=True)
-                marks = np.zeros(256, bool)
-                marks[np.setdiff1d(right, left, assume_unique=True) >> np.uint64(56)] = True
+                marks = np.zeros(MARKS, bool)
+                marks[np.setdiff1d(right, left, assume_unique=True) % np.uint64(MARKS)] = True
                 both = int(agrees.sum())
                 linked = both > 0 and 100 * both >= per_cent * (len(left) + len(right) - both)
                 rows.append((row.a, row.b, linked, np.packbits(agrees).view(np.int64), len(right) - both, np.packbits(marks).view(np.int64)))
@@ -157,14 +159,17 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"))
     met = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("members").alias("met"))
     ranked = written(buckets.join(met, "node"))
-    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("met", "node", "n")).alias("hub"))
-    return ranked.join(hubs, "bucket").select("bucket", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"))
+    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("hub"))
+    return ranked.join(hubs, "bucket").select("bucket", "node", "n", F.col("hub.node").alias("hub"))
 
 
-def _star_pairs(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Each bucket's hub (a) with every other member (b) of a fitting size."""
-    fits = _overlap_suffices(F.least("n", "hub_n"), F.col("n"), F.col("hub_n"), threshold)
-    return buckets.where((F.col("node") != F.col("hub")) & fits).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+def _star_pairs(buckets: DataFrame) -> DataFrame:
+    """Each bucket's hub (a) with every other member (b).
+
+    Members too long or short to be linked are compared too: what they share
+    with the hub shows which of them can be linked with each other.
+    """
+    return buckets.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _common_bits(left: str, right: str) -> Column:
@@ -172,34 +177,30 @@ def _common_bits(left: str, right: str) -> Column:
 
 
 def _open_pairs(buckets: DataFrame, compared: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a bucket that may be similar while their components are still apart.
+    """Pairs that may be similar while their components are still apart.
 
-    Members of a bucket's leading component need no pairs among themselves.
-    For the others, what both share with the hub bounds what they share with
-    each other, so almost no pair within a large group of copies is made.
+    Members of a hub's leading component need no pairs among themselves. For
+    the others, what both share with the hub bounds what they share with each
+    other, so almost no pair within a large group of copies is made.
     """
-    labelled = buckets.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component_id", "node"))
-    apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    seen = compared.groupBy(F.col("a").alias("hub"), F.col("b").alias("node")).agg(F.max(F.struct("other", "agrees", "other_bits")).alias("seen"))
+    sizes = buckets.select("node", "n").distinct()
+    seen = compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "agrees", "other", "other_bits")
     members = written(
-        labelled.join(apart.select("bucket"), "bucket", "left_semi")
-        .join(seen, ["hub", "node"], "left")
-        .select("bucket", "node", "n", "component", "seen", (F.col("node") == F.col("hub")).alias("is_hub"))
+        seen.join(sizes, "node").join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component_id", "node"))
     )
-    counted = members.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    leading = counted.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("lead"))
-    members = members.where("not is_hub")
-    minor = members.join(leading, "bucket").where("component != lead.component").select(
-        "bucket", F.struct("node", "n", "component", "seen").alias("x")
+    counted = members.groupBy("hub", "component").agg(F.count("*").alias("members"))
+    leading = counted.groupBy("hub").agg(F.max(F.struct("members", "component")).alias("lead"))
+    minor = members.join(leading, "hub").where("component != lead.component").select(
+        "hub", F.struct("node", "n", "component", "agrees", "other", "other_bits").alias("x")
     )
-    common = _common_bits("seen.agrees", "x.seen.agrees")
+    common = _common_bits("agrees", "x.agrees")
     # Shingles of one map bit count for one, so those beyond the set bits are added back.
-    folded = F.col("seen.other") - _common_bits("seen.other_bits", "seen.other_bits")
-    common_other = F.least("seen.other", "x.seen.other", _common_bits("seen.other_bits", "x.seen.other_bits") + folded)
-    most = F.least("n", "x.n", F.coalesce(common + common_other, F.col("n")))
+    folded = F.col("other") - _common_bits("other_bits", "other_bits")
+    common_other = F.least("other", "x.other", _common_bits("other_bits", "x.other_bits") + folded)
+    fits = lambda most: _overlap_suffices(most, F.col("n"), F.col("x.n"), threshold)
     return (
-        members.join(minor, "bucket")
-        .where((F.col("component") != F.col("x.component")) & _overlap_suffices(most, F.col("n"), F.col("x.n"), threshold))
+        members.join(minor, "hub")
+        .where((F.col("component") != F.col("x.component")) & fits(F.least("n", "x.n")) & fits(common + common_other))
         .select(F.least("node", "x.node").alias("a"), F.greatest("node", "x.node").alias("b"))
         .distinct()
     )
@@ -231,7 +232,7 @@ def near_duplicates(
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     own = named.where("doc_id != node").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("a", "b")
-    compared = written(_compared(written(_star_pairs(buckets, threshold)), texts, shingle_words, threshold))
+    compared = written(_compared(written(_star_pairs(buckets)), texts, shingle_words, threshold))
     links = own.unionByName(compared.where("linked").select("a", "b"))
     left_open = written(_open_pairs(buckets, compared, connected_components(links), threshold))
     late = written(_compared(left_open, texts, shingle_words, threshold).where("linked").select("a", "b"))
