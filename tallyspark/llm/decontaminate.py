@@ -103,13 +103,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Equal windows are fingerprinted and compared once, however many documents hold them.
     windows = written(windows.withColumn("window_key", F.xxhash64("words")))
     distinct = windows.groupBy("window_key", "n_words").agg(F.first("words").alias("words"))
-    marked = fingerprints(distinct, ["window_key", "n_words"]).join(distinct, ["window_key", "n_words"])
-    marked_items = fingerprints(items, ["item_id", "n_words"]).withColumnRenamed("blocks", "item_blocks").join(
+    marked = written(fingerprints(distinct, ["window_key", "n_words"]).join(distinct, ["window_key", "n_words"]))
+    marked_items = written(fingerprints(items, ["item_id", "n_words"]).withColumnRenamed("blocks", "item_blocks").join(
         items.select("item_id", "n_words", "shingles"), ["item_id", "n_words"]
-    )
+    ))
+    # The index holds thousands of rows for each item, so it carries no words.
+    index = written(marked_items.select("item_id", "n_words", F.explode(near_blocks(F.col("item_blocks"))).alias("block")))
+    candidates = marked.select("window_key", "n_words", F.explode("blocks").alias("block")).join(index, ["n_words", "block"]).drop("block").distinct()
     found = (
-        marked.withColumn("block", F.explode("blocks"))
-        .join(marked_items.withColumn("block", F.explode(near_blocks(F.col("item_blocks")))), ["n_words", "block"])
+        candidates.join(marked, ["window_key", "n_words"])
+        .join(marked_items, ["item_id", "n_words"])
         .where(_distance(F.col("blocks"), F.col("item_blocks")) <= RADIUS)
         .withColumn("similarity", weighted_similarity(shingles(F.col("words")), F.col("shingles")))
         .where(F.col("similarity") >= MIN_SIMILARITY)
