@@ -462,3 +462,10 @@ def rebuild_with_repaired_ids(spark: SparkSession, d: str) -> DataFrame:
     from tallyspark.plans.corrections import rebuild_with_repaired_ids as rebuild
     from tallyspark.sources.store import fresh_warehouse_root
     return rebuild(spark, _raw(spark, d), _fact(spark, d), fresh_warehouse_root(spark, "rebuild_with_repaired_ids"))
+
+
+def salvage_rejected_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Land the records of the exports that ingest rejects, as far as they can be placed."""
+    from tallyspark.plans.feed import salvage_rejected_files
+    from tallyspark.sources.store import fresh_warehouse_root
+    return salvage_rejected_files(spark, _lines(spark, d), fresh_warehouse_root(spark, "salvage_rejected_exports"))

@@ -9,25 +9,22 @@ from pyspark.sql import types as T
 from tallyspark.sources.store import Warehouse
 
 
-def failure_windows(log: DataFrame, width: str = "1 hour") -> DataFrame:
-    """FAIL rows per tumbling event-time window: rows, distinct runs, sorted steps.
+def failed_runs(log: DataFrame, width: str = "1 hour") -> DataFrame:
+    """FAIL rows and their steps per event-time window and run id, of a batch or a stream.
 
-    Works on a batch or a streaming DataFrame. Distinct runs are the size
-    of the set of failed run ids of the window (a streaming aggregation
-    cannot count distinct values directly); the set holds failed runs of
-    one window only.
+    One small row per failed run, so a window with very many of them is
+    spread over the tasks that keep the state.
     """
-    fails = log.filter(F.col("status") == "FAIL")
-    g = fails.groupBy(F.window("log_time", width).alias("w")).agg(
-        F.count(F.lit(1)).alias("failures"),
-        F.collect_set("run_id").alias("_runs"),
-        F.collect_set("step_name").alias("_steps"),
-    )
-    return g.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "failures", F.size("_runs").cast(T.LongType()).alias("failed_runs"),
-        F.array_sort("_steps").alias("steps"),
-    )
+    return log.filter(F.col("status") == "FAIL").groupBy(F.window("log_time", width).alias("w"), "run_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.collect_set("step_name").alias("steps"))
+
+
+def failure_windows(runs: DataFrame) -> DataFrame:
+    """``failed_runs`` summed up per window: failures, distinct runs, sorted steps."""
+    by_step = runs.select("w", "run_id", "rows", F.explode("steps").alias("step")).groupBy("w", "step").agg(F.lit(1))
+    steps = by_step.groupBy("w").agg(F.array_sort(F.collect_list("step")).alias("steps"))
+    return runs.groupBy("w").agg(F.sum("rows").alias("failures"), F.count(F.lit(1)).alias("failed_runs")).join(steps, "w").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures", "failed_runs", "steps")
 
 
 def run_failure_alerts(spark: SparkSession, log_source: str, schema: T.StructType, warehouse_root: str,
@@ -35,8 +32,7 @@ def run_failure_alerts(spark: SparkSession, log_source: str, schema: T.StructTyp
     """Stream the audit log in ``log_source`` into per-hour failure counts.
 
     No watermark: every row counts however late it arrives, so the output
-    mode is complete and the state holds one entry per hour with failures.
-    Each micro-batch's complete result is written as a new version and
+    mode is complete and the state holds one entry per failed run. Each micro-batch's complete result is written as a new version and
     published with its epoch; window state lives in the query's
     checkpoint, so a restart neither loses nor double-counts rows. Returns
     the newest published result.
@@ -44,16 +40,16 @@ def run_failure_alerts(spark: SparkSession, log_source: str, schema: T.StructTyp
     wh = Warehouse(spark, warehouse_root)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        path = wh.write_version("failure_alerts", batch, epoch)
+        path = wh.write_version("failure_alerts", failure_windows(batch), epoch)
         wh.publish("failure_alerts", {"failure_alerts": path}, wh.next_commit_no(), last_batch=epoch)
 
     stream = spark.readStream.schema(schema).parquet(log_source)
-    writer = (failure_windows(stream).writeStream.outputMode("complete")
+    writer = (failed_runs(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", wh.path("_stream_checkpoints", "failure_alerts"))
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer
     writer.start().awaitTermination()
     result = wh.current("failure_alerts")
     if result is None:
-        return spark.createDataFrame([], failure_windows(spark.createDataFrame([], schema)).schema)
+        return spark.createDataFrame([], failure_windows(failed_runs(spark.createDataFrame([], schema))).schema)
     return result

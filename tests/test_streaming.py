@@ -7,7 +7,7 @@ import time
 from tallyspark.plans.replay import replay_fact
 from tallyspark.schema import fact_schema
 from tallyspark.sources.csv_feed import ingest_feed_files
-from tallyspark.streaming.alerts import failure_windows, run_failure_alerts
+from tallyspark.streaming.alerts import failed_runs, failure_windows, run_failure_alerts
 from tallyspark.streaming.batch_stream import stream_upsert
 from tallyspark.streaming.feed_stream import stream_ingest
 
@@ -28,7 +28,7 @@ def test_failure_alerts_survive_a_restart(spark, scratch_dir):
     run_failure_alerts(spark, os.path.join(landing, "*"), log.schema, root)
     late.write.parquet(os.path.join(landing, "part2"))
     got = run_failure_alerts(spark, os.path.join(landing, "*"), log.schema, root)
-    assert _rows(got) == _rows(failure_windows(log))
+    assert _rows(got) == _rows(failure_windows(failed_runs(log)))
 
 
 def _write_export(landing, name, rows, stamp):
@@ -45,7 +45,7 @@ def test_stream_ingest_lands_each_file_once(spark, scratch_dir):
     root = os.path.join(scratch_dir, "wh")
     now = time.time() - 1000
     lines = _write_export(landing, "d1/a.csv", [BASE_ROW, dict(BASE_ROW, City="Port, \"X\"\nEast")], now)
-    lines += _write_export(landing, "d1/b.csv", [dict(BASE_ROW, Rating="NA")], now + 1)
+    lines += _write_export(landing, "d1/b 1+2.csv", [dict(BASE_ROW, Rating="NA")], now + 1)
     stream_ingest(spark, landing, root, max_files_per_trigger=1)
     lines += _write_export(landing, "d2/c.csv", [BASE_ROW] * 3, now + 2)
     got = stream_ingest(spark, landing, root, max_files_per_trigger=1)
