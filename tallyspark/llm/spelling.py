@@ -13,8 +13,6 @@ dealt to several sets, each of bounded size, that together hold every pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
