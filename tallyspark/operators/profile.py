@@ -7,9 +7,6 @@ row per map task.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,10 +145,6 @@ def late_rows_per_batch(raw: DataFrame, late_days: int = 7) -> DataFrame:
     )
 
 
-def unconvertible_any():
-    return reduce(or_, [p.unconvertible for _, p in parsed_fields()])
-
-
 # SQL for DuckDB stating the same result of the raw-feed profiles.
 PAYMENT_TEXT_VALUES_SQL = """
 SELECT payment_text, trim(payment_text, ' ') AS payment,

@@ -132,18 +132,6 @@ def duplicate_keys(df: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def require_unique_non_null_keys(df: DataFrame, key: str = KEY, what: str = "source") -> None:
-    """Gate: raise unless every key is present and unique."""
-    bad = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-        .filter(F.col(key).isNull() | (F.col("cnt") > 1))
-        .limit(1)
-        .collect()
-    )
-    if bad:
-        raise GateError("duplicate", f"{what} has a NULL or repeated {key}")
-
-
 # SQL for DuckDB stating the same result of the quality checks.
 DUPLICATE_FACT_KEYS_SQL = """
 SELECT invoice_id, count(*) AS cnt FROM fact_snapshot GROUP BY invoice_id HAVING count(*) > 1

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.schema import ALLOWED_PAYMENTS, KEY
-
-
-def filter_key_present(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Rows without a key never reach deduplication."""
-    return df.filter(F.col(key).isNotNull())
+from tallyspark.schema import ALLOWED_PAYMENTS
 
 
 def required_ranges_ok() -> Column:
@@ -34,10 +29,6 @@ def is_valid() -> Column:
     return required_ranges_ok() & payment_allowed()
 
 
-def filter_valid(df: DataFrame) -> DataFrame:
-    return df.filter(is_valid())
-
-
 def reject_reason() -> Column:
     """First validity rule a typed row breaks, or NULL when it passes."""
     return (

@@ -5,9 +5,10 @@ import datetime as dt
 import io
 import re
 
+import duckdb
 from pyspark.sql import functions as F
 
-from tallyspark.operators.merge import upsert_partial
+from tallyspark.operators.merge import UPSERT_STAGED_INTO_FACT_SQL, upsert_partial
 from tallyspark.plans.load import stored_buckets, upsert_batch
 from tallyspark.schema import FACT_COLUMNS
 from tallyspark.sources.store import Warehouse
@@ -31,6 +32,12 @@ def test_merge_moves_only_staged_rows(spark, scratch_dir):
     plain = upsert_batch(spark, staged, fact, f"{scratch_dir}/plain", run_time=T)
     assert sorted(map(tuple, merged.select(*FACT_COLUMNS).collect())) == sorted(map(tuple, plain.select(*FACT_COLUMNS).collect()))
 
+    con = duckdb.connect()
+    for name in ("fact_snapshot", "staged_batch"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet')")
+    want = [(*row[:-1], row[-1] or T) for row in con.execute(UPSERT_STAGED_INTO_FACT_SQL).fetchall()]
+    assert sorted(map(tuple, plain.select(*FACT_COLUMNS).collect())) == sorted(want)
+
     wh = Warehouse(spark, scratch_dir)
     assert wh.commit_of("fact")["tables"]["fact_buckets"] == "16"
     again = plan(upsert_partial(wh.current("fact"), staged, run_time=F.lit(T)))
