@@ -39,6 +39,16 @@ def padding(tokens: int, size: int = SEQUENCE_TOKENS) -> int:
     return 0 if tokens & (tokens - 1) == 0 else size - tokens
 
 
+def unpadded_sequences(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the places where a sequence that needs no padding ends, ascending, and of those where it starts."""
+    number_at = np.full(places[-1] + 1, -1)
+    number_at[places] = np.arange(len(places))
+    begins = places[:, None] - (1 << np.arange(size.bit_length()))
+    starts = np.where(begins >= 0, number_at[np.maximum(begins, 0)], -1)
+    ends, powers = np.nonzero(starts >= 0)
+    return ends, starts[ends, powers]
+
+
 def best_cuts(places: list[int], costs: list[int], size: int = SEQUENCE_TOKENS) -> list[int]:
     """Cheapest sequence ends.
 
@@ -46,17 +56,16 @@ def best_cuts(places: list[int], costs: list[int], size: int = SEQUENCE_TOKENS)
     end and at most ``size`` apart; ``costs`` what a cut costs there.
     """
     total, came_from = [0] * len(places), [0] * len(places)
-    at = {place: number for number, place in enumerate(places)}
-    powers = [1 << k for k in range(size.bit_length())]
+    ends, starts = unpadded_sequences(np.array(places), size)
+    starts, upto = starts.tolist(), np.searchsorted(ends, np.arange(len(places) + 1)).tolist()
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # (total + place, number), ascending in both
     for number in range(1, len(places)):
         place = places[number]
         while places[queue[0][1]] < place - size:
             queue.popleft()
         least, start = queue[0][0] + size - place, queue[0][1]
-        for power in powers:
-            other = at.get(place - power)
-            if other is not None and total[other] < least:
+        for other in starts[upto[number] : upto[number + 1]]:
+            if total[other] < least:
                 least, start = total[other], other
         least += costs[number]
         total[number], came_from[number] = least, start

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +39,6 @@ JOINT = re.compile(r"[ ()-]{1,4}")
 SHARED_DIGITS = 7
 MOST_DIGITS = 19
 
-#: Documents (by hash order of their ids) that the potentials are learned from.
-SAMPLE_DOCUMENTS = 2000
 #: Least marginal probability of a span that the patterns did not find.
 MIN_MARGINAL = 0.9
 SWEEPS = 12
@@ -145,6 +144,7 @@ def graph_of(text: str, found: list[Span]) -> Graph:
         groups.clear()
 
     groups: list[tuple[int, int]] = []
+    digits = ""  # the last ones of the open groups, as many as two mentions must share
     last = None  # the pattern's span that holds the open groups
     following = iter(found)
     span = next(following, None)
@@ -159,8 +159,10 @@ def graph_of(text: str, found: list[Span]) -> Graph:
         if groups and not (plain and token[0] != "+" and own == last and JOINT.fullmatch(text, groups[-1][1], start)):
             close()
         last = own
+        own_digits = digits_of(token)
+        digits = ((digits if groups else "") + own_digits)[-SHARED_DIGITS:]
         groups.append((start, end))
-        if not plain or (not own and (len(digits_of(token)) >= SHARED_DIGITS or mention_key(text[groups[0][0] : end]) in mentions)):
+        if not plain or (not own and (len(own_digits) >= SHARED_DIGITS or digits in mentions)):
             close()
     close()
     pairs = lambda edges: np.array(edges, np.int64).reshape(-1, 2)
@@ -181,37 +183,54 @@ def _neighbour_labels(edges: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return counts
 
 
-def learned_potentials(texts: list[str], steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Potentials:
-    """Fit the potentials to the pattern labels by pseudo-likelihood.
+def examples_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Small whole numbers that the potentials are learned from, and the pattern labels to learn.
 
-    Every labelled value is also shown as a bare second mention, so the fit
-    learns how far to trust a repetition without the pattern's own marks.
+    Each row has a token's features, then how often each label stands beside it
+    and among its other mentions. Every value is also shown as a bare second
+    mention, so the fit learns how far to trust a repetition without the
+    pattern's own marks.
     """
-    parts, chains, skips, targets = [], [], [], []
-    for text in texts:
-        graph = graph_of(text, pattern_spans(text))
-        if not graph.spans:
-            continue
-        bare = [number for number, (start, end) in enumerate(graph.spans) if len(mention_key(text[start:end])) >= 7]
-        second = [token_features(mention_key(text[slice(*graph.spans[number])])) for number in bare]
-        parts += [graph.features, np.array(second, float).reshape(len(bare), N_FEATURES)]
-        chains += [_neighbour_labels(graph.chain, graph.labels), np.zeros((len(bare), len(LABELS)))]
-        skips += [_neighbour_labels(graph.skip, graph.labels), np.eye(len(LABELS))[graph.labels[bare]]]
-        targets += [graph.labels, graph.labels[bare]]
-    if not parts:
-        return Potentials(np.zeros((len(LABELS), N_FEATURES)), np.zeros((len(LABELS),) * 2), np.zeros((len(LABELS),) * 2))
-    inputs = np.hstack([np.vstack(parts), np.vstack(chains), np.vstack(skips)])
-    wanted = np.eye(len(LABELS))[np.concatenate(targets)]
+    graph = graph_of(text, pattern_spans(text))
+    bare = [number for number, (start, end) in enumerate(graph.spans) if len(mention_key(text[start:end])) >= SHARED_DIGITS]
+    second = np.array([token_features(mention_key(text[slice(*graph.spans[number])])) for number in bare], float).reshape(len(bare), N_FEATURES)
+    labels = graph.labels
+    own = np.hstack([graph.features, _neighbour_labels(graph.chain, labels), _neighbour_labels(graph.skip, labels)])
+    repeated = np.hstack([second, np.zeros((len(bare), len(LABELS))), np.eye(len(LABELS))[labels[bare]]])
+    return np.vstack([own, repeated]).astype(np.int8), np.concatenate([labels, labels[bare]])
+
+
+def fitted_potentials(inputs: np.ndarray, labels: np.ndarray, uses: np.ndarray, steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Potentials:
+    """Fit the potentials to distinct examples, each with its number of uses, by pseudo-likelihood."""
+    wanted = np.eye(len(LABELS))[labels]
+    shares = (uses / max(1, uses.sum()))[:, None]
     weights = np.zeros((len(LABELS), inputs.shape[1]))
     for _ in range(steps):
         scores = inputs @ weights.T
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
         chances /= chances.sum(axis=1, keepdims=True)
-        weights += rate * ((wanted - chances).T @ inputs / len(inputs) - decay * weights)
+        weights += rate * (((wanted - chances) * shares).T @ inputs - decay * weights)
     chain, skip = weights[:, N_FEATURES : N_FEATURES + len(LABELS)], weights[:, N_FEATURES + len(LABELS) :]
     return Potentials(weights[:, :N_FEATURES], (chain + chain.T) / 2, (skip + skip.T) / 2)
 
 
+def counted_examples(texts: Iterable[str | None]) -> Counter[bytes]:
+    """How often each distinct example (its inputs, then its label) occurs in ``texts``."""
+    counts: Counter[bytes] = Counter()
+    for text in texts:
+        if text and CANDIDATE.search(text):
+            inputs, labels = examples_of(text)
+            counts.update(map(bytes, np.column_stack([inputs, labels]).astype(np.uint8)))
+    return counts
+
+
+def potentials_of(counts: dict[bytes, int]) -> Potentials:
+    """Fit the potentials to counted examples; their order does not matter."""
+    examples = np.array([list(example) for example in sorted(counts)], float).reshape(len(counts), N_FEATURES + 2 * len(LABELS) + 1)
+    uses = np.array([counts[example] for example in sorted(counts)], float)
+    return fitted_potentials(examples[:, :-1], examples[:, -1].astype(np.int64), uses)
+
+
 def marginals(graph: Graph, potentials: Potentials) -> np.ndarray:
     """Label probabilities by loopy belief propagation; pattern labels are given."""
     own = graph.features @ potentials.unary.T
@@ -272,10 +291,22 @@ def masked(text: str, spans: list[Span]) -> str:
 
 
 def corpus_potentials(docs: DataFrame) -> Potentials:
-    """Learn from at most SAMPLE_DOCUMENTS documents that may hold personal data."""
-    likely = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9]{7}"))
-    rows = likely.select("text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()
-    return learned_potentials([row["text"] for row in rows])
+    """Learn from every document.
+
+    Tasks count distinct examples, so the driver gets no text. A token has few
+    possible features, at most two neighbours and two linked mentions, which
+    bounds the number of distinct examples at every corpus size.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            counts += counted_examples(batch["text"])
+        yield pd.DataFrame({"example": list(counts), "uses": list(counts.values())}).astype({"uses": "int64"})
+
+    likely = docs.select("text").where(F.col("text").rlike(r"@|\+[0-9]|[0-9]{4}"))
+    found = likely.mapInPandas(count, "example binary, uses long").groupBy("example").agg(F.sum("uses").alias("uses")).collect()
+    return potentials_of({bytes(row["example"]): row["uses"] for row in found})
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -285,7 +316,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     fixed patterns); base_sha256 (over those spans as kind:start:end,
     comma-joined); spans (all spans, written the same way); n_added (spans that
     only the field found). Positions count code points. Null and empty texts
-    have no spans.
+    have no spans; repeated rows each get their own.
     """
     potentials = corpus_potentials(docs)
 

@@ -26,6 +26,7 @@ class SubwordIds:
     """
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -119,7 +121,7 @@ def test_wrapped_licence_notices(spark):
 def test_repeated_mentions_are_found_without_the_pattern():
     # Invented numbers and addresses.
     text = "Call +1 (274) 555-3436 or mail a@b.example_x@c.example. Again: 555-3436. Order 2390409500648961, host 10.0.0.1 and 300.1.1.1"
-    potentials = personal_data.learned_potentials(["Card 4111111111111111, id 1234567890123456, phone +1 (132) 555-1352", "Year 2024, mail a@b.example"] * 20)
+    potentials = personal_data.potentials_of(personal_data.counted_examples(["Card 4111111111111111, id 1234567890123456, phone +1 (132) 555-1352", "Year 2024, mail a@b.example"] * 20))
     found, spans = personal_data.all_spans(text, potentials)
     assert [text[start:end] for start, _, end in found] == ["+1 (274) 555-3436", "a@b.example", "_x@c.example", "10.0.0.1"]
     assert [text[start:end] for start, _, end in spans if (start, _, end) not in found] == ["555-3436"]
@@ -128,7 +130,7 @@ def test_repeated_mentions_are_found_without_the_pattern():
 
 def test_numbers_written_in_groups_are_linked():
     # Invented numbers.
-    potentials = personal_data.learned_potentials(["Card 4111111111111111, id 1234567890123456, phone +1 (132) 555-1352", "Year 2024, mail a@b.example"] * 20)
+    potentials = personal_data.potentials_of(personal_data.counted_examples(["Card 4111111111111111, id 1234567890123456, phone +1 (132) 555-1352", "Year 2024, mail a@b.example"] * 20))
     for later in ("274 555 3436", "(274) 555-3436", "274 - 555 - 3436", "555 3436", "5553436", "274.555.3436"):
         text = f"Call +1 274 555 3436. In 2024 10 of 12 did. Again: {later} 12 times, 2019 2020 2021 2022 2023 2024"
         found, spans = personal_data.all_spans(text, potentials)
@@ -136,6 +138,39 @@ def test_numbers_written_in_groups_are_linked():
         assert [text[start:end] for start, _, end in spans[1:]] == [later.strip("(")]
 
 
+def test_fixed_patterns_match_a_plain_search():
+    # Invented strings of the characters that the patterns look at.
+    rng = random.Random(17)
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def luhn(digits):
+        return sum(sum(map(int, str(int(digit) * (1 + place % 2)))) for place, digit in enumerate(reversed(digits))) % 10 == 0
+
+    accepts = {
+        "email": lambda match: True,
+        "ip": lambda match: all(int(part) <= 255 for part in match.split(".")),
+        "card": lambda match: 14 <= len(re.sub("[^0-9]", "", match)) <= 19 and luhn(re.sub("[^0-9]", "", match)),
+        "phone": lambda match: 10 <= len(re.sub("[^0-9]", "", match)) <= 15,
+    }
+    for _ in range(6000):
+        text = "".join(rng.choice(["0123456789", "4111", "@a.", " .-+()", "é_\n"][rng.randrange(5)]) for _ in range(rng.randrange(60)))
+        wanted = [(match.start(), kind, match.end()) for kind in patterns for match in re.finditer(patterns[kind], text) if accepts[kind](match[0])]
+        found = [(start, personal_data.KINDS[kind], end) for start, kind, end in personal_data.pattern_spans(text)]
+        assert found == sorted(wanted, key=lambda span: (span[0], personal_data.KINDS.index(span[1])))
+
+
+def test_long_rows_of_numbers_take_linear_time():
+    potentials = personal_data.potentials_of({})
+    begun = time.process_time()
+    assert personal_data.all_spans("555 3436 " * 50_000 + "12 " * 50_000, potentials)[0] == []
+    assert time.process_time() - begun < 60
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = table(spark, odd_rows())
     assert {row["base_sha256"] for row in personal_data.personal_data(docs).collect()} == {hashlib.sha256(b"").hexdigest()}
