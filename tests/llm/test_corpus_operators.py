@@ -216,8 +216,40 @@ def test_page_text_from_article_or_page_difference(spark):
     found = pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
     texts = {row["page_id"]: row["text"] for row in found}
     assert texts[1] == "T & t\nOne two\nThree" and texts[4] == "" and set(texts) == {1, 2, 3, 4}
-    lines = {name: pages.page_lines(frame.format(name)) for name in ("First", "Second")}
-    assert pages.main_text(lines["First"], lines["Second"]) == "First"
+    assert texts[2] == "First" and texts[3] == "Second"
+
+
+def test_page_text_does_not_depend_on_partitions(spark):
+    # Invented pages: a frame on every page, an article that two pages share on some.
+    rows = [(n, f"http://{'ab'[n % 2]}.example/{n // 9}/{n}", f"<div>Site</div><div>Own {n}</div><div>Section {n // 9}</div>") for n in range(60)]
+    rows += [(n, f"http://c.example/{n}", f"<div>Site</div><article><p>Same</p><p>Own {n}</p></article>") for n in range(60, 66)]
+    rows += [(70, "http://d.example/", "<div>Alone</div><article>Text</article>"), (71, "http://e.example/", "<div>Alone</div>"), (71, "http://e.example/", "<div>Alone</div>")]
+    data = spark.createDataFrame([(*row, "x") for row in rows], "page_id long, url string, html string, lines string")
+    found = [sorted(map(tuple, pages.page_texts(data.repartition(parts)).collect())) for parts in (1, 7)]
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    texts = {page_id: text for page_id, _, text, _ in found[0]}
+    assert all("Site" not in texts[n] and f"Own {n}" in texts[n] for n in range(66))
+    assert texts[60] == "Same\nOwn 60" and (texts[70], texts[71]) == ("Text", "Alone")
+    assert pages.page_texts(data.limit(0)).count() == 0
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(4)
+    for _ in range(300):
+        one, other = ([rng.randrange(4) for _ in range(rng.randrange(9))] for _ in range(2))
+        subsequences = lambda lines: {tuple(line for at, line in enumerate(lines) if chosen >> at & 1) for chosen in range(1 << len(lines))}
+        shared = tuple(one[place] for place in pages.shared_places(one, other))
+        assert len(shared) == max(map(len, subsequences(one) & subsequences(other))) and shared in subsequences(other)
+
+
+def test_end_tags_may_be_omitted():
+    # Invented pages.
+    texts = lambda html: [line.text for line in pages.page_lines(html)]
+    assert texts('<ul><li class="ad">x<li>Real text</ul>') == texts('<article><p class="ad"><b>x<p>Real text</article>') == ["Real text"]
+    assert texts('<table><tr><td class="ad">x<td>A<tr><td>B<table><tr><td class="ad">x</table>C</table>D') == ["A", "B", "C", "D"]
+    assert texts('<dl><dt class="ad">x<dd>A</dl><ul><li>B<ul><li class="ad">x</ul>C</ul>') == ["A", "B", "C"]
+    begun = time.process_time()
+    assert len(texts("<li>x" * 100_000)) == len(texts("<div>x" * 100_000)) == 100_000 and time.process_time() - begun < 60
 
 
 def test_article_text_stays_without_head_end_and_under_telling_names():
@@ -226,7 +258,8 @@ def test_article_text_stays_without_head_end_and_under_telling_names():
     assert texts("<html><head><title>T</title><meta charset=utf-8><body><article><p>One</article>") == ["One"]
     assert texts("<head><title>T</title><p>One</p><p>Two</p>") == ["One", "Two"] and texts("<head><title>T</title> One") == ["One"]
     kept = '<section id="related-work"><p>A</p></section><p class="notice">B</p><div id="social-share-of-costs">C</div><p id="ad-hoc">D</p>'
-    dropped = '<div class="comments">x</div><div id="ad-slot-3">x</div><div class="wide comment-list">x</div><ul class="nav"><li>x</ul>'
+    controls = "".join(f'<div class="{name}">x</div>' for name in ("newsletter-signup", "share-buttons", "related-posts", "cookie-notice"))
+    dropped = controls + '<div class="comments">x</div><div id="ad-slot-3">x</div><div class="wide comment-list">x</div><ul class="nav"><li>x</ul>'
     assert texts(f"<article>{kept}{dropped}</article>") == ["A", "B", "C", "D"]
     assert texts('<div class="related-posts">x</div><p>A</p>') == ["A"]
 
