@@ -25,10 +25,11 @@ class SubwordIds:
     ids of a text are those of its words one after another.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._remembered = remembered
         self.size = self._tokenizer.get_vocab_size()
         self._closes = self.word_ends()
 
@@ -57,7 +58,7 @@ class SubwordIds:
             # The vocabulary is in lower case; only its control strings depend on case.
             parts.append((raw if b"<|" in raw else raw.lower()).split())
         known = self._known
-        if len(known) > REMEMBERED_WORDS:
+        if len(known) > self._remembered:
             known.clear()
         new = set().union(*parts).difference(known)
         # A closing comma or full stop after a letter is a token of its own.
@@ -80,3 +81,8 @@ class SubwordIds:
         ends = np.zeros(self.size, bool)
         ends[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         return ends
+
+    def by_spelling(self) -> np.ndarray:
+        """All ids in the alphabetical order of their tokens."""
+        tokens = self._tokenizer.get_vocab()
+        return np.array([tokens[token] for token in sorted(tokens)])

@@ -283,22 +283,34 @@ def test_conversations_can_be_read_back(spark):
     assert [tuple(turn) for turn in out[2]["turns"]] == [("assistant", ""), ("us\ner", "x")]
 
 
+def random_model(size: int) -> lm_score.AttentionModel:
+    rng = np.random.default_rng(1)
+    folding = lm_score.folded(rng.pareto(1, size) + 0.5, rng.random(size) < 0.5, rng.permutation(size))
+    return lm_score.AttentionModel(folding, {name: rng.normal(0, 0.4, value.shape).astype(np.float32) for name, value in lm_score.first_weights().items()})
+
+
 def test_later_windows_score_with_sixteen_earlier_ids():
     inputs, _, real = lm_score.windows_of(np.arange(300), 300)
     assert inputs.shape[1] == 64 and real[1:].argmax(axis=1).min() == 16
-    rng = np.random.default_rng(1)
-    shapes = {"token": (lm_score.CLASSES + 1, 16), "place": (64, 16), "query": (16, 16), "key": (16, 16), "value": (16, 16)}
-    weights = {name: rng.normal(size=shape).astype(np.float32) for name, shape in shapes.items()}
-    tokens = inputs % lm_score.CLASSES
-    states = lm_score.scored_states(weights, tokens, real[:, 0])
-    assert np.allclose(states[real], lm_score.attend(weights, tokens)[-1][real], atol=1e-3)
+    model = random_model(300)
+    for scale in (1, 6):  # the larger one leaves the range of single precision
+        x = scale * lm_score.embedded(model.weights, model.folding, inputs)
+        assert np.allclose(lm_score.scored_states(model.weights, x, real[:, 0])[real], lm_score.attend(model.weights, x)[-1][real], atol=1e-2)
+
+
+def test_chances_of_all_ids_add_up_to_one():
+    model, size = random_model(3000), 3000
+    for scale in (1, 40):
+        state = np.random.default_rng(2).normal(0, scale, lm_score.WIDTH).astype(np.float32)
+        chances = np.exp(lm_score.log_chances(model, np.repeat(state[None], size, axis=0), np.arange(size)))
+        assert abs(chances.sum() - 1) < 1e-3
 
 
-def test_successors_are_counted_across_words_in_every_text(spark):
+def test_all_training_texts_are_counted_and_word_order_matters(spark):
     ids = [[5, 6, 1], [6, 5, 6, 1], [1]]
     rows = [(bytearray(np.array(text, np.uint32).tobytes()),) for text in ids]
-    counts = {row["pair"]: row["uses"] for row in lm_score.pair_counts(spark.createDataFrame(rows, "ids binary").repartition(2), 10).collect()}
-    assert counts == {105: 1, 106: 1, 101: 1, 56: 2, 61: 2, 65: 1}
+    counts = lm_score.id_counts(spark.createDataFrame(rows, "ids binary").repartition(2), 10)
+    assert counts.tolist() == [0, 3, 0, 0, 0, 2, 3, 0, 0, 0]
     # Two held-out texts of the same words: in the order of all other texts, and in one never seen.
     usual, other = [n for n in range(1000, 1100) if zlib.crc32(str(n).encode()) % lm_score.HELD_OUT_OF == 0][:2]
     texts = dict.fromkeys([*range(60), usual], "red fox sees blue bird " * 8) | {other: "fox red blue sees bird " * 8}
