@@ -266,9 +266,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
     null urls share one empty host; repeated rows each get their own text.
     """
     parsed = parsed_pages(pages)
-    frames = page_frames(parsed).select("key", "frame")
+    has_open_lines = F.exists("guarded", lambda guarded: ~guarded)
+    # A page whose lines are all guarded can lose none, so only the others' texts are moved to their frames.
+    guarded = parsed.where(~has_open_lines).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
     own = F.when(F.exists("guarded", lambda guarded: guarded), F.filter("lines", lambda line, at: F.get("guarded", at))).otherwise(F.col("lines"))
     unshared = F.filter("lines", lambda line, at: F.get("guarded", at) | ~F.array_contains("frame", at))
     text = F.array_join(F.when(F.col("frame").isNull(), own).otherwise(unshared), "\n")
-    found = parsed.join(frames, "key", "left").select("page_id", "url", text.alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    compared = parsed.where(has_open_lines).join(page_frames(parsed), "key", "left").select("page_id", "url", text.alias("text"))
+    return guarded.unionAll(compared).withColumn("n_chars", F.length("text").cast("long"))
