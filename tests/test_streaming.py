@@ -6,7 +6,8 @@ import time
 
 from tallyspark.plans.replay import replay_fact
 from tallyspark.schema import fact_schema
-from tallyspark.sources.csv_feed import ingest_feed_files
+from tallyspark.sources.csv_feed import file_status, ingest_feed_files, parsed_records, read_feed_records, whole_file_records
+from tallyspark.sources.store import Warehouse
 from tallyspark.streaming.alerts import failed_runs, failure_windows, run_failure_alerts
 from tallyspark.streaming.batch_stream import stream_upsert
 from tallyspark.streaming.feed_stream import stream_ingest
@@ -53,6 +54,34 @@ def test_stream_ingest_lands_each_file_once(spark, scratch_dir):
     assert _rows(got) == _rows(want)
 
 
+def test_whole_files_read_like_their_lines(spark):
+    """Texts made up for the test: quotes, blank lines, line ends and headers in odd places."""
+    header, row = csv_lines([BASE_ROW])
+    rest = row.split(",", 1)[1]
+    texts = [f"{header}\n{row}\n", f"\ufeff{header}\r\n\r\n{row}\r\n \t\n{row}", f'{header}\n"a\n\n""b"" ,",{row}\n{row}\n', f"\n{header}\n{row}",
+             f'{header}\n"x\r\ny"z,{rest}\n"""q""",{rest}\n', f'{header}\n{row}\n"open,{row}\n\n', f'{header},"more\n{row}\nleft",x\n{row}\n',
+             header, "", "\n\n", f"{header[1:]}\n{row}", header[1:], f"{header}\n{row},1", f'{header}\na"b,{rest}\n,\n"",{rest}\n""",{rest}']
+    files = [(f"{n:02}.csv", text) for n, text in enumerate(texts)]
+    lines = [(name, at, line) for name, text in files for at, line in enumerate(text.removesuffix("\n").split("\n"), start=1)]
+    feed = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    whole = whole_file_records(spark.createDataFrame(files, "file_name string, value string"))
+    want = file_status(feed, read_feed_records(feed).records)
+    key = lambda row: row["file_name"]
+    assert sorted(whole.select(*want.columns).collect(), key=key) == sorted(want.collect(), key=key)
+    rows = whole.selectExpr("file_name", "posexplode(rows) as (at, fields)").selectExpr("file_name", "at + 1L", "fields")
+    assert _rows(rows) == _rows(parsed_records(feed).select("file_name", "record_no", "fields"))
+
+
+def test_stream_ingest_reads_the_commit_log_once(spark, scratch_dir, monkeypatch):
+    landing, now, reads = os.path.join(scratch_dir, "landing"), time.time() - 1000, []
+    for n in range(4):
+        _write_export(landing, f"{n}.csv", [BASE_ROW], now + n)
+    commits = Warehouse.commits
+    monkeypatch.setattr(Warehouse, "commits", lambda self: reads.append(1) or commits(self))
+    assert stream_ingest(spark, landing, os.path.join(scratch_dir, "wh"), max_files_per_trigger=1).count() == 4
+    assert len(reads) <= 3  # twice at the start, once for the result
+
+
 def test_stream_upsert_matches_replay(spark, scratch_dir):
     rows = [raw_row(1, 1, dt.datetime(2024, 1, 2), invoice_id_text="A"),
             raw_row(1, 2, dt.datetime(2024, 1, 2), invoice_id_text="B"),
