@@ -111,21 +111,24 @@ def withdraw_batches(spark: SparkSession, warehouse_root: str, batches: list[int
 
 
 def with_repaired_ids(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``raw`` with sound invoice ids, and the resends that were dropped.
+    """``raw`` with sound invoice ids and each row's ``old_id``, and the resends that were dropped.
 
     Spaces around an id go. A row whose id is then empty or the fallback id is
     a sale of its own, named by its raw_id, unless another row of its batch
     repeats it in all other texts and has an id of its own or came later.
+    The ids of such sales are worked out once and kept.
     """
     others = [c for c in RAW_TEXT_COLUMNS if c != "invoice_id_text"]
     plain = F.trim("invoice_id_text")
     named = ~plain.isin("", FALLBACK_ID)
     # One row per distinct sale: copies are counted before they are shuffled.
-    alone = raw.groupBy(BATCH, *others).agg(F.max(named).alias("_named"), F.max("raw_id").alias("raw_id")).filter("not _named").select("raw_id")
+    alone = raw.groupBy(BATCH, *others).agg(F.max(named).alias("_named"), F.max("raw_id").alias("raw_id")).filter("not _named").select(
+        "raw_id").persist()
     nameless = raw.filter(~named)
     own_id = F.concat(F.lit("R-"), F.col("raw_id").cast("string"))
-    repaired = raw.filter(named).withColumn("invoice_id_text", plain).unionByName(
-        nameless.join(alone, "raw_id", "left_semi").withColumn("invoice_id_text", own_id).select(*raw.columns))
+    with_old = [*raw.columns, F.col("invoice_id_text").alias("old_id")]
+    repaired = raw.filter(named).select(*with_old).withColumn("invoice_id_text", plain).unionByName(
+        nameless.join(alone, "raw_id", "left_semi").select(*with_old).withColumn("invoice_id_text", own_id))
     return repaired, nameless.join(alone, "raw_id", "left_anti")
 
 
@@ -138,10 +141,9 @@ def rebuild_with_repaired_ids(spark: SparkSession, raw: DataFrame, snapshot: Dat
     wh = Warehouse(spark, warehouse_root)
     repaired, dropped = with_repaired_ids(raw)
     commit_no = wh.next_commit_no()
-    renamed = repaired.select("raw_id", BATCH, F.col("invoice_id_text").alias("new_id")).join(
-        raw.select("raw_id", F.col("invoice_id_text").alias("old_id")), "raw_id").filter("old_id != new_id")
+    renamed = repaired.select("raw_id", BATCH, "old_id", F.col("invoice_id_text").alias("new_id")).filter("old_id != new_id")
     wh.publish("repairs", {
-        "repaired_ids": wh.write_version("repaired_ids", renamed.select("raw_id", BATCH, "old_id", "new_id"), commit_no),
+        "repaired_ids": wh.write_version("repaired_ids", renamed, commit_no),
         "dropped_resends": wh.write_version("dropped_resends", dropped, commit_no),
     }, commit_no)
-    return replay_batches(spark, repaired, snapshot, warehouse_root)
+    return replay_batches(spark, repaired.drop("old_id"), snapshot, warehouse_root)

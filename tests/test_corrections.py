@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyspark.plans.corrections import rebuild_with_repaired_ids, resubmit_failed_batches, withdraw_batches
+from tallyspark.plans.corrections import rebuild_with_repaired_ids, resubmit_failed_batches, with_repaired_ids, withdraw_batches
 from tallyspark.plans.load import replay_batches
 from tallyspark.plans.tracing import raw_row_fate, revenue_restatements
 from tallyspark.schema import FACT_COLUMNS, RAW_TEXT_COLUMNS, fact_schema
@@ -155,3 +155,14 @@ def test_one_bad_value_costs_one_row(spark, scratch_dir):
     assert problems == {2: ["rating_text: cannot be converted"], 4: ["branch_text: longer than 1"]}
     last = wh.audit_log().filter("batch_no = 3").orderBy("log_time").collect()[-1]
     assert last.status == "FAIL" and last.message.startswith("empty")
+
+
+def test_repaired_rows_keep_their_old_id_and_sales_are_compared_once(spark, capsys):
+    raw = raw_df(spark, [raw_row(1, 1, invoice_id_text=" A "), raw_row(1, 2, invoice_id_text=""), raw_row(1, 3, invoice_id_text="", city_text="X")])
+    repaired, dropped = with_repaired_ids(raw)
+    assert sorted(map(tuple, repaired.select("raw_id", "old_id", "invoice_id_text").collect())) == [(1, " A ", "A"), (3, "", "R-3")]
+    assert [row["raw_id"] for row in dropped.collect()] == [2]
+    capsys.readouterr()
+    for table in (repaired, dropped):
+        table.explain()
+        assert "InMemoryTableScan" in capsys.readouterr().out  # the kept ids of nameless sales
