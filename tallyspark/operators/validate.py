@@ -29,6 +29,10 @@ def is_valid() -> Column:
     return required_ranges_ok() & payment_allowed()
 
 
+#: What ``reject_reason`` can name, in the order of its checks.
+REJECT_REASONS = ("date", "quantity", "unit_price", "total", "payment")
+
+
 def reject_reason() -> Column:
     """First validity rule a typed row breaks, or NULL when it passes."""
     return (

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.quality import cut_to_limits, length_violations_of, over_limit
 from tallyspark.operators.typed import UNCONVERTIBLE, typed_projection
-from tallyspark.operators.validate import is_valid, reject_reason
+from tallyspark.operators.validate import REJECT_REASONS, is_valid, reject_reason
 from tallyspark.schema import KEY, LENGTH_LIMITS, NON_KEY_COLUMNS, RAW_TEXT_COLUMNS, TYPED_COLUMNS
 
 BATCH = "batch_no"
@@ -43,21 +43,16 @@ GATE_COLUMNS = ("branch", "city", "customer_type", "gender", "product_line", "un
                 "quantity", "total", "date", "payment")
 
 
-def latest_rows(raw: DataFrame, carry_raw_text: bool = False,
-                columns: tuple[str, ...] | None = None) -> DataFrame:
+def latest_rows(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Per (batch_no, invoice_id), the winning typed row.
 
     Columns: batch_no, invoice_id (NULL for the group of keyless rows),
     raw_id and landed_at of the winner, the 16 typed non-key columns (or
     just ``columns``), rows_seen and ``_unconvertible`` (any row of the
-    group, whatever ``columns`` holds). With ``carry_raw_text`` the
-    winner's 17 raw texts ride along as ``raw_text``.
+    group, whatever ``columns`` holds).
     """
-    keep = ("raw_id", BATCH, "landed_at") + (RAW_TEXT_COLUMNS if carry_raw_text else ())
-    parsed = typed_projection(raw, keep=keep, with_flag=True)
+    parsed = typed_projection(raw, keep=("raw_id", BATCH, "landed_at"), with_flag=True)
     winner = ["raw_id", "landed_at", *(NON_KEY_COLUMNS if columns is None else columns)]
-    if carry_raw_text:
-        winner.append(F.struct(*RAW_TEXT_COLUMNS).alias("raw_text"))
     # raw_id leads the struct and is unique, so the largest struct is the
     # last-arriving row; a plain max buffers less than max_by.
     grouped = parsed.groupBy(BATCH, KEY).agg(
@@ -151,16 +146,23 @@ def length_violations(raw: DataFrame) -> DataFrame:
 
 
 def rejected_latest_rows(raw: DataFrame, carry_raw_text: bool = False) -> DataFrame:
-    """Winning rows per batch and key that the validity filter drops, with the first broken rule."""
-    cols = [BATCH, KEY, "raw_id", reject_reason().alias("reason")]
-    if carry_raw_text:
-        cols.append("raw_text")
-    return (
-        latest_rows(raw, carry_raw_text=carry_raw_text, columns=GATE_COLUMNS)
-        .filter(_keyed())
-        .select(*cols)
-        .filter(F.col("reason").isNotNull())
+    """Winning rows per batch and key that the validity filter drops, with the first broken rule.
+
+    Winners are picked by numbers alone, so no task sorts or keeps texts. With
+    ``carry_raw_text`` the 17 raw texts of the rejected rows are then looked up
+    by raw_id, past a table of the rejected ids.
+    """
+    rules = F.array(*[F.lit(rule) for rule in REJECT_REASONS])
+    typed = typed_projection(raw).filter(_keyed()).select(BATCH, KEY, "raw_id", F.array_position(rules, reject_reason()).alias("_rule"))
+    rejected = (
+        typed.groupBy(BATCH, KEY).agg(F.max("raw_id").alias("raw_id"), F.max_by("_rule", "raw_id").alias("_rule"))
+        .filter(F.col("_rule").isNotNull())
+        .select(BATCH, KEY, "raw_id", F.get(rules, F.col("_rule").cast("int") - 1).alias("reason"))
     )
+    if not carry_raw_text:
+        return rejected
+    texts = raw.select("raw_id", F.struct(*RAW_TEXT_COLUMNS).alias("raw_text"))
+    return texts.join(rejected.hint("shuffle_hash"), "raw_id").select(BATCH, KEY, "raw_id", "reason", "raw_text")
 
 
 def reject_reason_counts(raw: DataFrame) -> DataFrame:

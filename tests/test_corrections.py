@@ -7,6 +7,7 @@ import pytest
 
 from tallyspark.plans.corrections import rebuild_with_repaired_ids, resubmit_failed_batches, with_repaired_ids, withdraw_batches
 from tallyspark.plans.load import replay_batches
+from tallyspark.plans.staging import rejected_latest_rows
 from tallyspark.plans.tracing import raw_row_fate, revenue_restatements
 from tallyspark.schema import FACT_COLUMNS, RAW_TEXT_COLUMNS, fact_schema
 from tallyspark.sources.store import Warehouse
@@ -166,3 +167,16 @@ def test_repaired_rows_keep_their_old_id_and_sales_are_compared_once(spark, caps
     for table in (repaired, dropped):
         table.explain()
         assert "InMemoryTableScan" in capsys.readouterr().out  # the kept ids of nameless sales
+
+
+def test_rejected_rows_are_picked_without_sorting_texts(spark, capsys):
+    raw = raw_df(spark, [raw_row(1, 1, invoice_id_text="A", payment_text="IOU"), raw_row(1, 2, invoice_id_text="A", quantity_text="0"),
+                         raw_row(1, 3, invoice_id_text="B", date_text=""), raw_row(1, 4, invoice_id_text="B"),
+                         raw_row(2, 5, invoice_id_text="", total_text=""), raw_row(2, 6, invoice_id_text="C", payment_text="IOU", city_text=" x\n")])
+    rejected = rejected_latest_rows(raw, carry_raw_text=True)
+    found = rejected.select("batch_no", "invoice_id", "raw_id", "reason", "raw_text.city_text").collect()
+    assert sorted(map(tuple, found)) == [(1, "A", 2, "quantity", "Northton"), (2, "C", 6, "payment", " x\n")]
+    capsys.readouterr()
+    rejected.explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
