@@ -89,11 +89,9 @@ def stage_and_write(wh: Warehouse, raw: DataFrame, commit_no: int) -> StagedBatc
     )
     if not any(passed for _, passed in outcomes):
         return StagedBatches(report, outcomes, staged.limit(0), None)
-    # Sorted (batch, invoice) ranges per task: a batch is found by the row
-    # groups' min/max statistics, and a batch holding most rows still
-    # spreads over many tasks and files.
-    ranged = staged.repartitionByRange(BATCH, KEY).sortWithinPartitions(BATCH, KEY)
-    path = wh.write_version("staging", ranged, commit_no)
+    # The rows are already dealt by batch and invoice, so they stay in their
+    # tasks. Each file is sorted: a batch is found by min/max statistics.
+    path = wh.write_version("staging", staged.sortWithinPartitions(BATCH, KEY), commit_no)
     return StagedBatches(report, outcomes, wh.read(path), path)
 
 

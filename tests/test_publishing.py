@@ -139,3 +139,16 @@ def test_ids_that_become_equal_when_cut_fail_their_batch(spark, scratch_dir):
     assert report == {1: None, 2: "duplicate", 3: None}
     fact = replay_batches(spark, raw.filter("batch_no < 3"), _empty_fact(spark), scratch_dir)
     assert [r.invoice_id for r in fact.collect()] == ["INV-1"]
+
+
+def test_staged_rows_are_written_in_their_tasks(spark, scratch_dir, monkeypatch):
+    plans, write = {}, Warehouse.write_version
+
+    def noted(self, table, df, *rest, **named):
+        plans[table] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, table, df, *rest, **named)
+
+    monkeypatch.setattr(Warehouse, "write_version", noted)
+    raw = raw_df(spark, [raw_row(b, 10 * b + n, invoice_id_text=f"A{n}") for b in (1, 2) for n in range(4)])
+    assert replay_batches(spark, raw, spark.createDataFrame([], fact_schema()), f"{scratch_dir}/wh").count() == 4
+    assert "Repartition" not in plans["staging"]
