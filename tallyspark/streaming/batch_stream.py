@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 from tallyspark.plans.load import replay_batches
 from tallyspark.sources.store import Warehouse
 
+#: Buckets of the fact, which every micro-batch merges into.
+FACT_BUCKETS = 64
+
 
 def stream_upsert(spark: SparkSession, raw_source: str, raw_schema: T.StructType, start_fact: DataFrame,
                   warehouse_root: str, max_files_per_trigger: int | None = None,
@@ -24,7 +27,7 @@ def stream_upsert(spark: SparkSession, raw_source: str, raw_schema: T.StructType
     wh = Warehouse(spark, warehouse_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        replay_batches(spark, batch, start_fact, warehouse_root, epoch=epoch)
+        replay_batches(spark, batch, start_fact, warehouse_root, epoch=epoch, buckets=FACT_BUCKETS)
 
     stream = spark.readStream.schema(raw_schema)
     if max_files_per_trigger:

@@ -152,3 +152,12 @@ def test_staged_rows_are_written_in_their_tasks(spark, scratch_dir, monkeypatch)
     raw = raw_df(spark, [raw_row(b, 10 * b + n, invoice_id_text=f"A{n}") for b in (1, 2) for n in range(4)])
     assert replay_batches(spark, raw, spark.createDataFrame([], fact_schema()), f"{scratch_dir}/wh").count() == 4
     assert "Repartition" not in plans["staging"]
+
+
+def test_replay_into_buckets_gives_the_same_fact(spark, scratch_dir):
+    raw = raw_df(spark, [raw_row(b, 10 * b + n, invoice_id_text=f"A{n * b}") for b in (1, 2, 3) for n in range(4)])
+    start = spark.createDataFrame([], fact_schema())
+    plain = replay_batches(spark, raw, start, f"{scratch_dir}/plain", batches_per_commit=1)
+    dealt = replay_batches(spark, raw, start, f"{scratch_dir}/dealt", batches_per_commit=1, buckets=4)
+    assert set(plain.collect()) == set(dealt.collect()) and dealt.count() == plain.count()
+    assert Warehouse(spark, f"{scratch_dir}/dealt").commit_of("fact")["tables"]["fact_buckets"] == "4"
