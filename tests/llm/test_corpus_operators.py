@@ -318,6 +318,17 @@ def test_all_training_texts_are_counted_and_word_order_matters(spark):
     assert abs(found[usual]["base_score"] - found[other]["base_score"]) < 1e-6 and found[usual]["score"] > found[other]["score"] + 20
 
 
+def test_weights_are_fitted_to_every_training_text(spark):
+    size, own = 300, range(2, 42)  # every text has an id that no other has
+    counts = np.full(size, 0.5)
+    counts[[1, *own]] = 100
+    folding = lm_score.folded(counts, np.ones(size, bool), np.arange(size))
+    rows = [(n, bytearray(np.array([n, 1], np.uint32).tobytes())) for n in own]
+    found = lm_score.corpus_weights(spark.createDataFrame(rows, "doc_id long, ids binary"), 10 * lm_score.FIT_GROUP, folding)
+    classes = folding.classes[list(own)]
+    assert (found["token"][classes] != lm_score.first_weights()["token"][classes]).any(axis=1).all()
+
+
 def test_language_model_scores_every_token_once(spark):
     for size in (1, 47, 48, 49, 64, 65, 300):
         before, targets, real = lm_score.windows_of(np.arange(size), size)
